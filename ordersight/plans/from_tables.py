@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import experiments as ex
+from ordersight.operators import propensity as pr
+from ordersight.operators import quality as qa
 from ordersight.operators import repeat as rp
 from ordersight.operators import retention as rt
 from ordersight.operators import revenue as rv
+from ordersight.operators import sketches as sk
 from ordersight.operators import spine as sp
 from ordersight.sources.tables import read_order_table
 
@@ -252,3 +255,59 @@ def order_line_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per kept order: lines, distinct products, goods value and freight."""
     orders, customers, items = _tables(spark, base_dir, "shop_orders", "customers", "order_items")
     return rv.order_line_summary(sp.kept_orders(orders, customers), items)
+
+
+def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline counts of the raw orders before the status filter."""
+    orders, customers = _tables(spark, base_dir, "shop_orders", "customers")
+    return qa.dataset_summary(orders, customers)
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of each known defect in the raw order tables."""
+    orders, customers, items, payments = _tables(
+        spark, base_dir, "shop_orders", "customers", "order_items", "order_payments"
+    )
+    return qa.data_quality_report(orders, customers, items, payments)
+
+
+def payment_item_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, payments against item prices plus freight."""
+    items, payments = _tables(spark, base_dir, "order_items", "order_payments")
+    return qa.payment_item_reconciliation(items, payments)
+
+
+def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchase month, late-loaded orders and the largest delay."""
+    (orders,) = _tables(spark, base_dir, "shop_orders")
+    return qa.late_arrival_profile(orders)
+
+
+def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per person with lifetime orders, revenue and first-order facts."""
+    return qa.customer_lifetime_summary(spine_days(spark, base_dir))
+
+
+def approx_monthly_active_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct people ordering per month."""
+    return sk.approx_monthly_active_people(spine_days(spark, base_dir))
+
+
+def approx_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched new people per cohort month."""
+    return sk.approx_cohort_sizes(spine_days(spark, base_dir))
+
+
+def approx_repeat_gap_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched median and 90th percentile of days since the previous order."""
+    return sk.approx_repeat_gap_quantiles(spine_days(spark, base_dir))
+
+
+def repeat_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted chance of a 90-day repeat per person from first-order facts."""
+    return pr.repeat_propensity_scores(spine_days(spark, base_dir)).select("person", "repeat_90d", "score")
+
+
+def propensity_matched_repeat_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card versus bank-slip repeat-rate difference after matching on propensity."""
+    return pr.propensity_matched_repeat_effect(pr.treatment_propensity_scores(spine_days(spark, base_dir)))
