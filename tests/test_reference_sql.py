@@ -1,0 +1,51 @@
+"""Each report equals its plain SQL statement run on DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from ordersight.operators import reference_sql as R
+from ordersight.plans import from_tables as ft
+from tests.helpers import assert_same_rows, duckdb_frame
+
+CASES = [
+    (ft.collapse_payments, R.COLLAPSE_PAYMENTS_SQL),
+    (ft.enrich_orders, R.ENRICH_ORDERS_SQL),
+    (ft.order_spine, R.ORDER_SPINE_SQL),
+    (ft.repeat_flags, R.REPEAT_FLAGS_SQL),
+    (ft.repeat_rate_by_payment, R.REPEAT_RATE_BY_PAYMENT_SQL),
+    (ft.repeat_rate_by_first_state, R.REPEAT_RATE_BY_FIRST_STATE_SQL),
+    (ft.cohort_activity, R.COHORT_ACTIVITY_SQL),
+    (ft.cohort_sizes, R.COHORT_SIZES_SQL),
+    (ft.cohort_retention, R.COHORT_RETENTION_SQL),
+    (ft.retention_by_first_state, R.RETENTION_BY_FIRST_STATE_SQL),
+    (ft.retention_curve, R.RETENTION_CURVE_SQL),
+    (ft.cohort_revenue, R.COHORT_REVENUE_SQL),
+    (ft.repeat_rate_by_cohort, R.REPEAT_RATE_BY_COHORT_SQL),
+    (ft.monthly_revenue, R.MONTHLY_REVENUE_SQL),
+    (ft.monthly_revenue_min_base, R.MONTHLY_REVENUE_MIN_BASE_SQL),
+    (ft.monthly_revenue_by_state, R.MONTHLY_REVENUE_BY_STATE_SQL),
+    (ft.repeat_gap, R.REPEAT_GAP_SQL),
+    (ft.state_revenue_leaderboard, R.STATE_REVENUE_LEADERBOARD_SQL),
+    (ft.payment_type_revenue_leaderboard, R.PAYMENT_TYPE_REVENUE_LEADERBOARD_SQL),
+    (ft.daily_orders_moving_average, R.DAILY_ORDERS_MOVING_AVERAGE_SQL),
+    (ft.new_vs_returning_monthly, R.NEW_VS_RETURNING_MONTHLY_SQL),
+    (ft.customer_lifetime_summary, R.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    (ft.late_arrival_profile, R.LATE_ARRIVAL_PROFILE_SQL),
+    (ft.payment_item_reconciliation, R.PAYMENT_ITEM_RECONCILIATION_SQL),
+    (ft.dataset_summary, R.DATASET_SUMMARY_SQL),
+    (ft.order_line_summary, R.ORDER_LINE_SUMMARY_SQL),
+    (ft.category_sales_leaderboard, R.CATEGORY_SALES_LEADERBOARD_SQL),
+    (ft.time_to_second_order_survival, R.TIME_TO_SECOND_ORDER_SURVIVAL_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_matches_sql(spark, data_root, folder, query, sql):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(data_root), folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    assert_same_rows(query(spark, base), duckdb_frame(sql, base))
