@@ -89,28 +89,27 @@ def bind_columns(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def read_order_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table stored as ``{base_dir}/{name}.{fmt}`` (or a folder named ``{name}``)."""
-    path = os.path.join(base_dir, f"{name}.{fmt}")
+def read_table_at(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` stored at ``path`` (a file or folder) and bind its columns."""
     if fmt == "parquet":
-        if not _exists(spark, path):
-            path = os.path.join(base_dir, name)
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        if not _exists(spark, path):
-            path = os.path.join(base_dir, name)
-        df = (
-            spark.read.option("header", True)
-            .option("nullValue", "\\N")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .schema(ddl_schema(name))
-            .csv(path)
-        )
+        from ordersight.sources.outputs import CSV_OPTIONS
+
+        df = spark.read.options(**CSV_OPTIONS).schema(ddl_schema(name)).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return bind_columns(df, name)
 
 
+def read_order_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table stored as ``{base_dir}/{name}.{fmt}`` or as a folder ``{base_dir}/{name}``."""
+    path = os.path.join(base_dir, f"{name}.{fmt}")
+    if not _exists(spark, path):
+        path = os.path.join(base_dir, name)
+    return read_table_at(spark, path, name, fmt)
+
+
 def load_order_tables(
     spark: SparkSession, base_dir: str, names: tuple[str, ...] | None = None, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
