@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.dates import month_start
 from ordersight.functions.numeric import money, money_double
+from ordersight.sources.outputs import ensure_checkpoint_dir
 
 CANCELLED = "canceled"
 
@@ -123,27 +124,37 @@ def enrich_orders(
     )
 
 
-def spine_with_days(enriched: DataFrame) -> DataFrame:
+def spine_with_days(enriched: DataFrame, materialize: bool = True) -> DataFrame:
     """The order spine plus two helper columns: ``day`` (purchase date) and
     ``prev_order_day`` (purchase date of the person's previous order, NULL for the first).
+
+    With ``materialize`` the numbered rows are checkpointed once into the session's
+    checkpoint folder, so the day-level branch and the row branch both read them instead
+    of each re-running the scans and joins behind ``enriched``; it also cuts the lineage
+    that a lost executor would otherwise replay.
     """
     e = enriched.withColumn("day", F.to_date("ts"))
-    first_of_day = F.struct("ts", "order_id", "payment_type", "state")
-    daily = e.groupBy("person", "day").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(first_of_day).alias("_first_of_day"),
+    in_day = Window.partitionBy("person", "day")
+    numbered = e.select(
+        "*",
+        F.row_number().over(in_day.orderBy("ts", "order_id")).alias("_in_day"),
+        F.count(F.lit(1)).over(in_day).alias("_n"),
     )
+    if materialize:
+        ensure_checkpoint_dir(enriched.sparkSession)
+        numbered = numbered.checkpoint(eager=True)
+    # The first order of each (person, day) stands for the day.
     by_day = Window.partitionBy("person").orderBy("day")
-    daily = daily.select(
+    daily = numbered.filter(F.col("_in_day") == 1).select(
         "person",
         "day",
         F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
         F.lag("day").over(by_day).alias("_prev_day"),
-        F.min("_first_of_day").over(Window.partitionBy("person")).alias("_first"),
+        F.first(F.struct("ts", "payment_type", "state")).over(
+            by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ).alias("_first"),
     )
-    in_day = Window.partitionBy("person", "day").orderBy("ts", "order_id")
-    numbered = e.withColumn("_in_day", F.row_number().over(in_day))
-    s = numbered.join(daily, ["person", "day"], "inner")
+    s = numbered.drop("_n").join(daily, ["person", "day"], "inner")
     return s.select(
         "order_id",
         "person",

@@ -47,20 +47,32 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    Only a local session without one gets a temporary folder of its own; a cluster
+    session without a shared folder is an error.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return str(base)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        named = tempfile.mkdtemp(prefix="ordersight-")
+    sc.setCheckpointDir(named)
+    return str(sc.getCheckpointDir() or named)
+
+
 def shared_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for ``job`` under the session's checkpoint folder.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``. Only a local
     session without one gets a temporary folder of its own.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="ordersight-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return os.path.join(str(base), "ordersight", job, uuid.uuid4().hex)
+    return os.path.join(ensure_checkpoint_dir(spark), "ordersight", job, uuid.uuid4().hex)
 
 
 def new_version() -> str:
