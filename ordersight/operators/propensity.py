@@ -21,6 +21,8 @@ from ordersight.functions.dates import calendar_days, month_offset
 from ordersight.functions.numeric import percent
 from ordersight.operators.experiments import CONTROL, TREATMENT
 
+_EDGE = 1e-12
+
 # Stands for a NULL category; a NUL character never occurs in real labels.
 MISSING_LABEL = "\u0000missing"
 
@@ -67,7 +69,11 @@ def _logistic_scores(
         ]
     )
     scored = pipeline.fit(feats).transform(feats)
-    return scored.withColumn("score", vector_to_array("_prob")[1]).drop(
+    # A category without a single positive (or negative) label has no finite optimum;
+    # its fitted probability underflows to exactly 0 or 1 in doubles, so it is held
+    # just inside the open interval, far below any tolerance of the mean.
+    prob = F.least(F.greatest(vector_to_array("_prob")[1], F.lit(_EDGE)), F.lit(1.0 - _EDGE))
+    return scored.withColumn("score", prob).drop(
         "_features", "_prob", "_raw", "_pred", *ix, *vec
     )
 

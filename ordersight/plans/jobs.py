@@ -22,6 +22,7 @@ from ordersight.operators import spine as sp
 from ordersight.sources.outputs import publish, published_path, read_published, shared_work_dir
 from ordersight.sources.tables import ORDER_TABLES, bind_columns, read_order_table, read_table_at
 
+# Natural key order of each saved report; a leading "-" sorts that column descending.
 REPORT_ORDER = {
     "q1_monthly_revenue": ["order_month"],
     "q2_repeat_gap": ["order_seq"],
@@ -29,7 +30,7 @@ REPORT_ORDER = {
     "q4_daily_orders_ma": ["day"],
     "q5_cohort_retention": ["cohort_month", "month_offset"],
     "q5_cohort_matrix": ["cohort_month"],
-    "q6_repeat_by_payment": [F.desc("customers"), "first_payment_type"],
+    "q6_repeat_by_payment": ["-customers", "first_payment_type"],
 }
 
 RETENTION_SCHEMA = "cohort_month date, cohort_size bigint, month_offset bigint, active bigint, retention_pct double"
@@ -73,7 +74,8 @@ def order_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     spine = _materialise_spine(spark, tables_dir, out_dir)
     rows = []
     for name, report in build_reports(spine).items():
-        publish(report.orderBy(*REPORT_ORDER[name]), out_dir, name, fmt="csv", single_file=True)
+        keys = [F.desc(k[1:]) if k.startswith("-") else F.col(k) for k in REPORT_ORDER[name]]
+        publish(report.orderBy(*keys), out_dir, name, fmt="csv", single_file=True)
         rows.append((name, read_published(spark, out_dir, name, fmt="csv").count()))
     return _counts(spark, rows, "report_name")
 
