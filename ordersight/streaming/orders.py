@@ -152,7 +152,8 @@ def monthly_revenue_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 # Zone-free times travel through the state as microseconds since this instant.
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Per-person state: the two earliest orders seen so far, by (purchase time, order id).
 _PERSON_STATE = "t1 long, o1 string, p1 string, t2 long, o2 string"
@@ -210,7 +211,7 @@ def repeat_flags_stream(
         & F.col("order_purchase_timestamp").isNotNull()
     )
     rows = kept.join(cust, "customer_id", "inner").join(pay, "order_id", "left").select(
-        "person", "order_id", F.timestamp_diff("MICROSECOND", _EPOCH, F.col("order_purchase_timestamp")).alias("ts_us"),
+        "person", "order_id", F.timestamp_diff("MICROSECOND", _epoch(), F.col("order_purchase_timestamp")).alias("ts_us"),
         "payment_type",
     )
     updates = rows.groupBy("person").applyInPandasWithState(
@@ -235,7 +236,7 @@ def repeat_flags_result(spark: SparkSession, sink_dir: str, horizon_days: int =
     latest = parts.groupBy("person").agg(
         F.max_by(F.struct("first_ts_us", "first_payment_type", "second_ts_us"), "batch_id").alias("s")
     )
-    first_ts = F.timestamp_add("MICROSECOND", F.col("s.first_ts_us"), _EPOCH)
-    second_ts = F.timestamp_add("MICROSECOND", F.col("s.second_ts_us"), _EPOCH)
+    first_ts = F.timestamp_add("MICROSECOND", F.col("s.first_ts_us"), _epoch())
+    second_ts = F.timestamp_add("MICROSECOND", F.col("s.second_ts_us"), _epoch())
     flag = F.when(calendar_days(first_ts, second_ts).between(0, horizon_days), 1).otherwise(0)
     return latest.select("person", F.col("s.first_payment_type").alias("first_payment_type"), flag.cast("int").alias("repeat_90d"))
