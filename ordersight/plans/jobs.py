@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.functions.numeric import money
 from ordersight.operators import experiments as ex
 from ordersight.operators import repeat as rp
 from ordersight.operators import retention as rt
@@ -169,6 +170,14 @@ def _quarantine(name: str, distinct: DataFrame, order_ids: DataFrame) -> tuple[D
     return distinct, distinct.limit(0).withColumn("quarantine_reason", F.lit(None).cast("string"))
 
 
+MONEY_COLUMNS = ("price", "freight_value", "payment_value")
+
+
+def _exact_money(df: DataFrame) -> DataFrame:
+    """Store money columns as exact cents."""
+    return df.select(*[money(c).alias(c) if c in MONEY_COLUMNS else F.col(c) for c in df.columns])
+
+
 def ingest_order_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Bind the raw tables by name, drop exact repeats, set unusable rows aside with a
     reason and publish clean typed tables; returns per-table row counts."""
@@ -179,7 +188,7 @@ def ingest_order_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     for name, df in raw.items():
         distinct = df.dropDuplicates()
         clean, bad = _quarantine(name, distinct, order_ids)
-        publish(bind_columns(clean, name), out_dir, name)
+        publish(_exact_money(bind_columns(clean, name)), out_dir, name)
         publish(bad, out_dir, f"{name}_quarantine")
         written = read_published(spark, out_dir, name).count()
         quarantined = read_published(spark, out_dir, f"{name}_quarantine").count()

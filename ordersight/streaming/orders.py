@@ -156,8 +156,8 @@ def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Per-person state: the two earliest orders seen so far, by (purchase time, order id).
-_PERSON_STATE = "t1 long, o1 string, p1 string, t2 long, o2 string"
-_PERSON_OUT = "person string, first_ts_us long, first_payment_type string, second_ts_us long"
+_PERSON_STATE = "t1 long, o1 string, t2 long, o2 string"
+_PERSON_OUT = "person string, first_order_id string, first_ts_us long, second_ts_us long"
 
 
 def _two_earliest_tracker():
@@ -165,54 +165,52 @@ def _two_earliest_tracker():
     to the Python workers by value and needs no installed package there."""
 
     def two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held: dict[str, tuple[int, str | None]] = {}
+        held: dict[str, int] = {}
         if state.exists:
-            t1, o1, p1, t2, o2 = state.get
-            held[o1] = (t1, p1)
+            t1, o1, t2, o2 = state.get
+            held[o1] = t1
             if o2 is not None:
-                held[o2] = (t2, None)
+                held[o2] = t2
         for pdf in batches:
-            for oid, ts, ptype in zip(pdf["order_id"], pdf["ts_us"], pdf["payment_type"]):
+            for oid, ts in zip(pdf["order_id"], pdf["ts_us"]):
                 if oid not in held:
-                    held[oid] = (int(ts), None if pd.isna(ptype) else ptype)
-            best = sorted(held.items(), key=lambda kv: (kv[1][0], kv[0]))[:2]
-            held = dict(best)
-        best = sorted(held.items(), key=lambda kv: (kv[1][0], kv[0]))[:2]
-        (o1, (t1, p1)) = best[0]
-        o2, t2 = (best[1][0], best[1][1][0]) if len(best) > 1 else (None, None)
-        state.update((t1, o1, p1, t2, o2))
-        yield pd.DataFrame(
-            {"person": [key[0]], "first_ts_us": [t1], "first_payment_type": [p1], "second_ts_us": [t2]}
-        )
+                    held[oid] = int(ts)
+            held = dict(sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2])
+        best = sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2]
+        o1, t1 = best[0]
+        o2, t2 = best[1] if len(best) > 1 else (None, None)
+        state.update((t1, o1, t2, o2))
+        yield pd.DataFrame({"person": [key[0]], "first_order_id": [o1], "first_ts_us": [t1], "second_ts_us": [t2]})
 
     return two_earliest
 
+
 def repeat_flags_stream(
     orders: DataFrame,
     customers: DataFrame,
-    payments: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep each person's first order, first payment type and 90-day flag current as
-    orders arrive out of time order.
-
-    The state per person is only the two earliest orders seen, which is all the flag
-    needs: the second order in time order is the earliest candidate for a repeat. A
-    later-arriving earlier order simply displaces them. Customers and payment types
-    join the stream as reference tables; updated people are committed per batch.
+    """Keep each person's first and second order current as orders arrive out of time
+    order.
+
+    The state per person is only the two earliest orders seen, which is all the 90-day
+    flag needs: the second order in time order is the earliest candidate for a repeat.
+    A later-arriving earlier order simply displaces them. Customers join the stream as
+    a reference table; the first order's payment type is looked up when the result is
+    read, so the payments table is not re-read for every micro-batch.
     """
     cust = customers.select("customer_id", F.col("customer_unique_id").alias("person")).dropDuplicates()
-    pay = collapse_payments(payments).select("order_id", "payment_type")
     kept = orders.filter(
         F.col("order_status").isNotNull()
         & (F.col("order_status") != CANCELLED)
         & F.col("order_purchase_timestamp").isNotNull()
     )
-    rows = kept.join(cust, "customer_id", "inner").join(pay, "order_id", "left").select(
-        "person", "order_id", F.timestamp_diff("MICROSECOND", _epoch(), F.col("order_purchase_timestamp")).alias("ts_us"),
-        "payment_type",
+    rows = kept.join(cust, "customer_id", "inner").select(
+        "person",
+        "order_id",
+        F.timestamp_diff("MICROSECOND", _epoch(), F.col("order_purchase_timestamp")).alias("ts_us"),
     )
     updates = rows.groupBy("person").applyInPandasWithState(
         _two_earliest_tracker(), _PERSON_OUT, _PERSON_STATE, "update", GroupStateTimeout.NoTimeout
@@ -230,13 +228,18 @@ def repeat_flags_stream(
     )
 
 
-def repeat_flags_result(spark: SparkSession, sink_dir: str, horizon_days: int = 90) -> DataFrame:
-    """Each person's latest committed state turned into first_payment_type and repeat_90d."""
+def repeat_flags_result(spark: SparkSession, sink_dir: str, payments: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each person's latest committed state as first_payment_type and repeat_90d; the
+    payment rows of the first orders alone are collapsed."""
     parts = read_committed(spark, sink_dir, _PERSON_OUT)
     latest = parts.groupBy("person").agg(
-        F.max_by(F.struct("first_ts_us", "first_payment_type", "second_ts_us"), "batch_id").alias("s")
-    )
-    first_ts = F.timestamp_add("MICROSECOND", F.col("s.first_ts_us"), _epoch())
-    second_ts = F.timestamp_add("MICROSECOND", F.col("s.second_ts_us"), _epoch())
+        F.max_by(F.struct("first_order_id", "first_ts_us", "second_ts_us"), "batch_id").alias("s")
+    ).select("person", F.col("s.first_order_id").alias("order_id"), "s.first_ts_us", "s.second_ts_us")
+    firsts = latest.select("order_id")
+    pay = collapse_payments(payments.join(firsts, "order_id", "left_semi")).select("order_id", "payment_type")
+    first_ts = F.timestamp_add("MICROSECOND", F.col("first_ts_us"), _epoch())
+    second_ts = F.timestamp_add("MICROSECOND", F.col("second_ts_us"), _epoch())
     flag = F.when(calendar_days(first_ts, second_ts).between(0, horizon_days), 1).otherwise(0)
-    return latest.select("person", F.col("s.first_payment_type").alias("first_payment_type"), flag.cast("int").alias("repeat_90d"))
+    return latest.join(pay, "order_id", "left").select(
+        "person", F.col("payment_type").alias("first_payment_type"), flag.cast("int").alias("repeat_90d")
+    )
