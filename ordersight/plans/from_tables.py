@@ -311,3 +311,15 @@ def repeat_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def propensity_matched_repeat_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Card versus bank-slip repeat-rate difference after matching on propensity."""
     return pr.propensity_matched_repeat_effect(pr.treatment_propensity_scores(spine_days(spark, base_dir)))
+
+
+def approval_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchase month, share approved and hours from purchase to approval."""
+    (orders,) = _tables(spark, base_dir, "shop_orders")
+    return qa.approval_lag_profile(orders)
+
+
+def installments_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment rows, orders and value by payment type and instalments."""
+    (payments,) = _tables(spark, base_dir, "order_payments")
+    return qa.installments_mix(payments)

@@ -37,6 +37,7 @@ CASES = [
     (ft.order_line_summary, R.ORDER_LINE_SUMMARY_SQL),
     (ft.category_sales_leaderboard, R.CATEGORY_SALES_LEADERBOARD_SQL),
     (ft.time_to_second_order_survival, R.TIME_TO_SECOND_ORDER_SURVIVAL_SQL),
+    (ft.installments_mix, R.INSTALLMENTS_MIX_SQL),
 ]
 
 
