@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.dates import month_start
 from ordersight.functions.numeric import money, money_double
-from ordersight.sources.outputs import ensure_checkpoint_dir
+from ordersight.sources.outputs import materialize as materialize_rows
 
 CANCELLED = "canceled"
 
@@ -128,7 +128,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True) -> DataFrame:
     """The order spine plus two helper columns: ``day`` (purchase date) and
     ``prev_order_day`` (purchase date of the person's previous order, NULL for the first).
 
-    With ``materialize`` the numbered rows are checkpointed once into the session's
+    With ``materialize`` the numbered rows are written once as Parquet into the session's
     checkpoint folder, so the day-level branch and the row branch both read them instead
     of each re-running the scans and joins behind ``enriched``; it also cuts the lineage
     that a lost executor would otherwise replay.
@@ -141,8 +141,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True) -> DataFrame:
         F.count(F.lit(1)).over(in_day).alias("_n"),
     )
     if materialize:
-        ensure_checkpoint_dir(enriched.sparkSession)
-        numbered = numbered.checkpoint(eager=True)
+        numbered = materialize_rows(numbered, "spine")
     # The first order of each (person, day) stands for the day.
     by_day = Window.partitionBy("person").orderBy("day")
     daily = numbered.filter(F.col("_in_day") == 1).select(

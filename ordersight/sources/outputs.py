@@ -123,3 +123,13 @@ def read_published(
     if fmt == "csv":
         return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it
+    back: later stages start from stored rows (with file statistics) instead of
+    replaying the lineage, including after a lost executor."""
+    spark = df.sparkSession
+    path = shared_work_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
