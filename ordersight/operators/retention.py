@@ -73,7 +73,10 @@ def retention_matrix(retention: DataFrame, max_offset: int = 6) -> DataFrame:
 
 
 def retention_curve(
-    retention: DataFrame, min_cohort_size: int = 500, offsets: Sequence[int] = tuple(range(1, 7))
+    retention: DataFrame,
+    min_cohort_size: int = 500,
+    offsets: Sequence[int] = tuple(range(1, 7)),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Unweighted mean of the rounded retention percentages of cohorts with at least
     ``min_cohort_size`` people, per offset; one row per offset, always.
@@ -81,18 +84,20 @@ def retention_curve(
     Missing cells are skipped rather than counted as 0, so months a young cohort has not
     reached yet do not pull the mean down, but true zero cells are skipped too. The
     percentages are averaged as decimals so the result does not depend on row order.
-    One global aggregate yields one row even on empty input; it is then unpivoted.
+    One global aggregate yields one row even on empty input; it is then unpivoted. With
+    segments (``by``, taken from a segmented retention) there is one curve per segment
+    that has any cell.
     """
     q = retention.filter(F.col("cohort_size") >= min_cohort_size)
     aggs = [F.count_distinct("cohort_month").alias("n_cohorts")]
     for k in offsets:
         pct = F.when(F.col("month_offset") == k, F.col("retention_pct").cast("decimal(10,2)"))
         aggs.append(F.avg(pct).cast("double").alias(f"m{k}"))
-    one = q.agg(*aggs)
+    one = q.groupBy(*by).agg(*aggs) if by else q.agg(*aggs)
     stacked = F.stack(
         F.lit(len(offsets)), *[x for k in offsets for x in (F.lit(int(k)).cast("long"), F.col(f"m{k}"))]
     ).alias("month_offset", "avg_retention_pct")
-    return one.select(stacked, F.col("n_cohorts").cast("long").alias("n_cohorts"))
+    return one.select(*by, stacked, F.col("n_cohorts").cast("long").alias("n_cohorts"))
 
 
 def cohort_revenue(spine: DataFrame, max_offset: int = 6) -> DataFrame:

@@ -47,7 +47,7 @@ def monthly_revenue(spine: DataFrame, by: Sequence[str] = (), min_base_orders: i
     )
 
 
-def repeat_gap(spine_days: DataFrame) -> DataFrame:
+def repeat_gap(spine_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per order number from 2 on: orders, mean and exact median of calendar days since
     the person's previous order (1 decimal, half away from zero).
 
@@ -55,9 +55,9 @@ def repeat_gap(spine_days: DataFrame) -> DataFrame:
     whole days, so the exact median's state per group is one count per distinct gap.
     """
     gaps = spine_days.filter(F.col("order_seq") >= 2).select(
-        "order_seq", F.datediff("day", "prev_order_day").cast("long").alias("gap")
+        *by, "order_seq", F.datediff("day", "prev_order_day").cast("long").alias("gap")
     )
-    return gaps.groupBy("order_seq").agg(
+    return gaps.groupBy(*by, "order_seq").agg(
         F.count(F.lit(1)).alias("n_orders"),
         round_half_away(F.avg("gap"), 1).alias("avg_days_since_prev"),
         round_half_away(F.median("gap"), 1).alias("median_days_since_prev"),
@@ -70,35 +70,35 @@ def rank_with_shares(
     rank_name: str,
     pct_name: str,
     cum_name: str,
-    value_name: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank groups by ``value`` (ties share a rank, gaps follow, NULL last) and add the
-    share of the total and the cumulative share of all groups valued at least as high.
+    """Rank groups by ``value`` within each segment (ties share a rank, gaps follow,
+    NULL last) and add the share of the segment's total and the cumulative share of all
+    groups valued at least as high.
 
-    ``totals`` has one row per group and is small (states, payment types, categories);
-    the grand total is a scalar subquery and the ranking window sees only those rows.
+    ``totals`` has one row per group and is small (states, payment types, categories).
+    Without segments the grand total is a scalar subquery; with segments it is a window
+    sum per segment.
     """
-    grand = totals.agg(F.sum(value)).scalar()
-    w = Window.orderBy(F.desc_nulls_last(value))
-    out = totals.select(
+    w = Window.partitionBy(*by).orderBy(F.desc_nulls_last(value))
+    grand = F.sum(value).over(Window.partitionBy(*by)) if by else totals.agg(F.sum(value)).scalar()
+    return totals.select(
         F.rank().over(w).cast("int").alias(rank_name),
         *[c for c in totals.columns if c != value],
-        round_half_away(money_double(value), 2).alias(value_name or value),
+        round_half_away(money_double(value), 2).alias(value),
         round_half_away(percent(F.col(value), grand), 1).alias(pct_name),
         round_half_away(percent(F.sum(value).over(w), grand), 1).alias(cum_name),
     )
-    return out
 
 
-def revenue_leaderboard(spine: DataFrame, dimension: str = "state") -> DataFrame:
+def revenue_leaderboard(spine: DataFrame, dimension: str = "state", by: Sequence[str] = ()) -> DataFrame:
     """Segments ranked by revenue, with share of total and cumulative share (1 decimal)."""
-    totals = spine.groupBy(dimension).agg(
+    totals = spine.groupBy(*by, dimension).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(money("paid")).alias("revenue"),
     )
-    return rank_with_shares(totals, "revenue", "rev_rank", "pct_of_total_rev", "cumulative_pct").select(
-        "rev_rank", dimension, "orders", "revenue", "pct_of_total_rev", "cumulative_pct"
-    )
+    ranked = rank_with_shares(totals, "revenue", "rev_rank", "pct_of_total_rev", "cumulative_pct", by=by)
+    return ranked.select(*by, "rev_rank", dimension, "orders", "revenue", "pct_of_total_rev", "cumulative_pct")
 
 
 def daily_orders_ma(spine: DataFrame, window: int = 7, limit: int | None = 30) -> DataFrame:

@@ -105,3 +105,17 @@ def test_survival_is_monotone(spine):
     assert surv == sorted(surv, reverse=True)
     assert [r[0] for r in rows] == [0, 1, 90, 91]
     assert [r[1] for r in rows] == [5, 4, 3, 2]  # E stays at risk until censored on day 108
+
+
+def test_segmented_reports_add_up(spine):
+    by_state = rv.revenue_leaderboard(spine, "payment_type", by=("state",)).collect()
+    assert {r.rev_rank for r in by_state if r.state == "SP"} == {1, 2}
+    for state in {"SP", "RJ", "MG"}:
+        rows = [r for r in by_state if r.state == state]
+        assert max(r.cumulative_pct for r in rows) == 100.0
+    gaps = rv.repeat_gap(spine, by=("first_state",)).collect()
+    assert sum(r.n_orders for r in gaps) == 4
+    ret = rt.cohort_retention(spine, by=("first_state",))
+    curves = rt.retention_curve(ret, min_cohort_size=1, by=("first_state",)).collect()
+    assert {r.first_state for r in curves} == {"SP", "RJ", "MG"}
+    assert len(curves) == 18
