@@ -103,3 +103,12 @@ def test_by_state_counts_add_up(spark):
     whole = ex.experiment_readout(flags).collect()[0]
     assert sum(r.n1 or 0 for r in by) == whole.n1
     assert sum(r.n2 or 0 for r in by) == whole.n2
+
+
+def test_scale_settings_grow_with_input():
+    from ordersight.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024)
+    big = scale_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 2 * 100 * 1024**4 // (256 * 1024 * 1024)
