@@ -6,10 +6,12 @@ purchase. Copies are identical, including ``loaded_at``, so de-duplication keyed
 order_id with a short watermark on ``loaded_at`` drops them while keeping only a
 bounded amount of state; purchase-time lateness does not matter to it.
 
-Reference tables (customers, payments) are joined per micro-batch, restricted to the
-batch's order ids. Running aggregates are committed per micro-batch through
-:mod:`ordersight.streaming.commits` and summed on read, so a restart replays nothing
-twice and late rows simply add to their day or month.
+Per-day counts are kept in Spark's state store under a purchase-time watermark longer
+than the 120-day lateness bound. Monthly revenue needs each order's payments, so it is
+computed per micro-batch from the batch's orders and their payment rows only, committed
+through :mod:`ordersight.streaming.commits` and summed on read. Per-person repeat state
+is kept with ``applyInPandasWithState``. A restart resumes from the checkpoint and a
+replayed batch is never committed twice.
 """
 
 from __future__ import annotations
@@ -81,36 +83,55 @@ def _kept_batch(batch: DataFrame, customers: DataFrame) -> DataFrame:
     return kept.join(cust, "customer_id", "inner")
 
 
+LATE_WATERMARK = "121 days"
+
+
 def daily_orders_stream(
-    orders: DataFrame, customers: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    late_watermark: str = LATE_WATERMARK,
 ) -> StreamingQuery:
     """Keep a running count of kept orders per purchase day.
 
-    Each micro-batch's new distinct kept orders are counted per day and committed; the
-    per-day totals are the sums over committed batches, so a row that arrives 120 days
-    late still updates its day.
+    The count per day lives in Spark's state store. A watermark on purchase time one day
+    longer than the latest possible arrival (rows come at most 120 days after purchase)
+    keeps a day's state open for every late row and then lets it go, and the same
+    watermark bounds the state that drops re-sent copies. Each micro-batch commits the
+    days it changed; a day's current count is its latest committed value.
     """
+    ids = customers.select("customer_id").distinct()
+    kept = orders.filter(
+        F.col("order_status").isNotNull()
+        & (F.col("order_status") != CANCELLED)
+        & F.col("order_purchase_timestamp").isNotNull()
+    ).join(ids, "customer_id", "left_semi")
+    counts = (
+        kept.withColumn("_purchase_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
+        .withWatermark("_purchase_event_time", late_watermark)
+        .dropDuplicatesWithinWatermark(["order_id"])
+        .groupBy(F.to_date("order_purchase_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = _kept_batch(batch, customers)
-        daily = kept.groupBy(F.to_date("order_purchase_timestamp").alias("day")).agg(
-            F.count(F.lit(1)).alias("orders")
-        )
-        commit_batch(daily, batch_id, sink_dir)
+        commit_batch(batch, batch_id, sink_dir)
 
     return (
-        drop_resent_copies(orders)
-        .writeStream.foreachBatch(per_batch)
+        counts.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint_dir)
+        .outputMode("update")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def daily_orders_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current per-day kept-order counts."""
+    """Current per-day kept-order counts: each day's latest committed value."""
     parts = read_committed(spark, sink_dir, "day date, orders bigint")
-    return parts.groupBy("day").agg(F.sum("orders").cast("long").alias("orders"))
+    return parts.groupBy("day").agg(F.max_by("orders", "batch_id").cast("long").alias("orders"))
 
 
 def monthly_revenue_stream(
