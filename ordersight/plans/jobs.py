@@ -9,8 +9,6 @@ identical contents.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,7 +210,3 @@ def export_order_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
             raise RuntimeError(f"export of {name} read back {back} rows, expected {expected}")
         rows.append((name, back))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
