@@ -28,7 +28,7 @@ from ordersight.functions.dates import calendar_days, month_start
 from ordersight.functions.numeric import money, money_double, round_half_away
 from ordersight.operators.spine import CANCELLED, collapse_payments
 from ordersight.sources.tables import ORDER_TABLES, ddl_schema
-from ordersight.streaming.commits import commit_batch, read_committed
+from ordersight.streaming.commits import commit_batch, compact, read_committed
 
 ORDER_COLUMNS = [c for c, _ in ORDER_TABLES["shop_orders"]]
 COPY_WATERMARK = "1 day"
@@ -128,10 +128,23 @@ def daily_orders_stream(
     )
 
 
+DAILY_SCHEMA = "day date, orders bigint"
+
+
+def _latest_per_day(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day").agg(
+        F.max_by("orders", "batch_id").cast("long").alias("orders"), F.max("batch_id").alias("batch_id")
+    )
+
+
 def daily_orders_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current per-day kept-order counts: each day's latest committed value."""
-    parts = read_committed(spark, sink_dir, "day date, orders bigint")
-    return parts.groupBy("day").agg(F.max_by("orders", "batch_id").cast("long").alias("orders"))
+    return _latest_per_day(read_committed(spark, sink_dir, DAILY_SCHEMA)).drop("batch_id")
+
+
+def compact_daily_orders(spark: SparkSession, sink_dir: str) -> int | None:
+    """Fold the committed daily updates into one snapshot."""
+    return compact(spark, sink_dir, DAILY_SCHEMA, _latest_per_day)
 
 
 def monthly_revenue_stream(
@@ -163,9 +176,25 @@ def monthly_revenue_stream(
     )
 
 
+MONTHLY_SCHEMA = "order_month date, orders bigint, revenue decimal(28,2)"
+
+
+def _monthly_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("order_month").agg(
+        F.sum("orders").cast("long").alias("orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def compact_monthly_revenue(spark: SparkSession, sink_dir: str) -> int | None:
+    """Fold the committed monthly partial sums into one snapshot."""
+    return compact(spark, sink_dir, MONTHLY_SCHEMA, _monthly_sums)
+
+
 def monthly_revenue_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current per-month orders and revenue (2 decimals)."""
-    parts = read_committed(spark, sink_dir, "order_month date, orders bigint, revenue decimal(28,2)")
+    parts = read_committed(spark, sink_dir, MONTHLY_SCHEMA)
     return parts.groupBy("order_month").agg(
         F.sum("orders").cast("long").alias("orders"),
         round_half_away(money_double(F.sum("revenue")), 2).alias("revenue"),
@@ -249,13 +278,24 @@ def repeat_flags_stream(
     )
 
 
+def _latest_per_person(parts: DataFrame) -> DataFrame:
+    latest = parts.groupBy("person").agg(
+        F.max_by(F.struct("first_order_id", "first_ts_us", "second_ts_us", "batch_id"), "batch_id").alias("s")
+    )
+    return latest.select("person", "s.first_order_id", "s.first_ts_us", "s.second_ts_us", "s.batch_id")
+
+
+def compact_repeat_flags(spark: SparkSession, sink_dir: str) -> int | None:
+    """Fold the committed per-person updates into one snapshot."""
+    return compact(spark, sink_dir, _PERSON_OUT, _latest_per_person)
+
+
 def repeat_flags_result(spark: SparkSession, sink_dir: str, payments: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Each person's latest committed state as first_payment_type and repeat_90d; the
     payment rows of the first orders alone are collapsed."""
-    parts = read_committed(spark, sink_dir, _PERSON_OUT)
-    latest = parts.groupBy("person").agg(
-        F.max_by(F.struct("first_order_id", "first_ts_us", "second_ts_us"), "batch_id").alias("s")
-    ).select("person", F.col("s.first_order_id").alias("order_id"), "s.first_ts_us", "s.second_ts_us")
+    latest = _latest_per_person(read_committed(spark, sink_dir, _PERSON_OUT)).select(
+        "person", F.col("first_order_id").alias("order_id"), "first_ts_us", "second_ts_us"
+    )
     firsts = latest.select("order_id")
     pay = collapse_payments(payments.join(firsts, "order_id", "left_semi")).select("order_id", "payment_type")
     first_ts = F.timestamp_add("MICROSECOND", F.col("first_ts_us"), _epoch())
