@@ -52,30 +52,43 @@ _TERMS = 60
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
-def _upper_tail_nonneg(x: Column) -> Column:
-    """Q(x) = 1 - Phi(x) for x >= 0, accurate to about 1e-13 relative.
+def _upper_tail_nonneg_sql(x: str) -> str:
+    """SQL for Q(x) = 1 - Phi(x) with x >= 0, accurate to about 1e-13 relative.
 
     Below 3 it uses the series Phi(x) - 1/2 = phi(x) * x * (1 + x^2/3 (1 + x^2/5 (...))),
     from 3 on the continued fraction Q(x) = phi(x) / (x + 1/(x + 2/(x + ...))).
-    Both are folded from the 60th term down with ``aggregate`` so the work stays in the JVM.
+    Both are folded from the 60th term down with ``aggregate``, so the work stays in the
+    JVM, and the whole expression is parsed once rather than assembled call by call.
     """
-    density = F.exp(-x * x / 2.0) * F.lit(_INV_SQRT_2PI)
-    ks = F.sequence(F.lit(_TERMS), F.lit(1), F.lit(-1))
-    series = F.aggregate(ks, F.lit(1.0), lambda acc, k: 1.0 + acc * x * x / (2 * k + 1))
-    fraction = F.aggregate(ks, x, lambda acc, k: x + k / acc)
-    return F.when(x < 3.0, F.lit(0.5) - density * x * series).otherwise(density / fraction)
-
-
-def normal_sf(col: Column | str) -> Column:
-    """Upper tail 1 - Phi(x) of the standard normal, for any real x; NULL stays NULL."""
-    x = (F.col(col) if isinstance(col, str) else col).cast("double")
-    return F.when(x >= 0, _upper_tail_nonneg(x)).otherwise(F.lit(1.0) - _upper_tail_nonneg(-x))
-
-
-def normal_cdf(col: Column | str) -> Column:
-    """Phi(x) of the standard normal; the lower tail is evaluated directly for x < 0."""
-    x = (F.col(col) if isinstance(col, str) else col).cast("double")
-    return F.when(x < 0, _upper_tail_nonneg(-x)).otherwise(F.lit(1.0) - _upper_tail_nonneg(x))
+    density = f"(exp(-({x}) * ({x}) / 2.0D) * {_INV_SQRT_2PI!r}D)"
+    terms = f"sequence({_TERMS}, 1, -1)"
+    series = f"aggregate({terms}, 1.0D, (acc, k) -> 1.0D + acc * ({x}) * ({x}) / (2 * k + 1))"
+    fraction = f"aggregate({terms}, CAST({x} AS DOUBLE), (acc, k) -> ({x}) + k / acc)"
+    return f"(CASE WHEN ({x}) < 3.0D THEN 0.5D - {density} * ({x}) * {series} ELSE {density} / {fraction} END)"
+
+
+def _column_sql(col: str) -> str:
+    return "`" + col.replace("`", "``") + "`"
+
+
+def normal_sf(col: str) -> Column:
+    """Upper tail 1 - Phi(x) of the standard normal of the named double column, for any
+    real x; NULL stays NULL."""
+    x = _column_sql(col)
+    return F.expr(
+        f"CASE WHEN {x} >= 0 THEN {_upper_tail_nonneg_sql(x)} "
+        f"ELSE 1.0D - {_upper_tail_nonneg_sql(f'(-{x})')} END"
+    )
+
+
+def normal_cdf(col: str) -> Column:
+    """Phi(x) of the standard normal of the named double column; the lower tail is
+    evaluated directly for x < 0."""
+    x = _column_sql(col)
+    return F.expr(
+        f"CASE WHEN {x} < 0 THEN {_upper_tail_nonneg_sql(f'(-{x})')} "
+        f"ELSE 1.0D - {_upper_tail_nonneg_sql(x)} END"
+    )
 
 
 @lru_cache(maxsize=64)

@@ -132,13 +132,21 @@ def two_arm_statistics(pairs: DataFrame, alpha: float = 0.05, power: float = 0.8
     angle = F.asin(F.sqrt(p2)) + F.col("h_min") / 2.0
     chi_den = n1 * n2 * (x1 + x2) * (big_n - x1 - x2)
     chi2 = F.when(both & (chi_den != 0), big_n * F.pow(x1 * (n2 - x2) - x2 * (n1 - x1), 2) / chi_den)
+    s = s.withColumns(
+        {
+            "_d_minus_c": (F.col("_d") - c).cast("double"),
+            "_minus_d_minus_c": (-F.col("_d") - c).cast("double"),
+            "_abs_z": F.abs(F.col("_z")).cast("double"),
+            "_root_chi2": F.sqrt(chi2),
+        }
+    )
     s = s.withColumns(
         {
             "detectable_gap_pp": F.when(angle <= math.pi / 2.0, 100.0 * (F.pow(F.sin(angle), 2) - p2)),
             "n_per_arm": _sample_size(d0, F.col("cohens_h")),
-            "power": normal_cdf(F.col("_d") - c) + normal_cdf(-F.col("_d") - c),
+            "power": normal_cdf("_d_minus_c") + normal_cdf("_minus_d_minus_c"),
             "z": F.col("_z"),
-            "p_value": 2.0 * normal_sf(F.abs(F.col("_z"))),
+            "p_value": 2.0 * normal_sf("_abs_z"),
             "ci_low_pp": F.when(
                 both, 100.0 * ((p1 - p2) - F.sqrt(F.pow(p1 - F.col("_l1"), 2) + F.pow(F.col("_u2") - p2, 2)))
             ),
@@ -151,11 +159,13 @@ def two_arm_statistics(pairs: DataFrame, alpha: float = 0.05, power: float = 0.8
     s = s.withColumns(
         {
             "n_total": 2 * F.col("n_per_arm"),
-            "chi2_p_value": 2.0 * normal_sf(F.sqrt(F.col("chi2"))),
+            "chi2_p_value": 2.0 * normal_sf("_root_chi2"),
             "verdict": verdict_column(F.col("p_value"), alpha),
         }
     )
-    return s.drop("_ne", "_q", "_d", "_z", "_l1", "_u1", "_l2", "_u2")
+    return s.drop(
+        "_ne", "_q", "_d", "_z", "_l1", "_u1", "_l2", "_u2", "_d_minus_c", "_minus_d_minus_c", "_abs_z", "_root_chi2"
+    )
 
 
 def verdict_column(p_value: Column, alpha: float = 0.05) -> Column:
