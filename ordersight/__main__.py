@@ -1,6 +1,7 @@
 """Command line: run a job against a folder of order tables.
 
     python -m ordersight refresh --tables /data/extract --out /shared/reports
+    python -m ordersight generate --out /shared/synthetic --people 30000
     spark-submit --py-files ordersight.zip ordersight/__main__.py reports --tables ... --out ...
 
 The session comes from the launcher (master, memory and spark.checkpoint.dir are set
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from ordersight.plans import incremental, jobs
 from ordersight.session import apply_scale_settings
+from ordersight.sources.generate import generate_tables, write_generated_tables
 
 JOBS = {
     "ingest": jobs.ingest_order_tables,
@@ -29,14 +31,24 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ordersight", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=[*JOBS, "incremental"])
-    parser.add_argument("--tables", required=True, help="folder holding the order tables")
+    parser.add_argument("job", choices=[*JOBS, "incremental", "generate"])
+    parser.add_argument("--tables", help="folder holding the order tables (all jobs but generate)")
     parser.add_argument("--out", required=True, help="output folder (state folder for incremental)")
     parser.add_argument("--until", help="incremental only: last load time to take, ISO format")
     parser.add_argument("--size-to-input", action="store_true", help="size shuffles from the input bytes")
+    parser.add_argument("--people", type=int, default=30_000, help="generate only: number of people")
+    parser.add_argument("--months", type=int, default=24, help="generate only: start periods")
+    parser.add_argument("--seed", type=int, default=42, help="generate only: random seed")
     args = parser.parse_args(argv)
+    if args.job != "generate" and not args.tables:
+        parser.error("--tables is required for this job")
 
     spark = SparkSession.builder.appName(f"ordersight-{args.job}").getOrCreate()
+    if args.job == "generate":
+        tables = generate_tables(spark, n_customers=args.people, months=args.months, seed=args.seed)
+        for name, path in write_generated_tables(tables, args.out).items():
+            print(name, path)
+        return
     if args.size_to_input:
         apply_scale_settings(spark, args.tables)
     if args.job == "incremental":

@@ -1,0 +1,245 @@
+"""Seeded synthetic order tables, made by a distributed Spark job.
+
+People come from ``spark.range``; every random draw is a uniform taken from
+``xxhash64(seed, key, tag)``, so a row's values depend only on its key and the seed and
+never on how the work is split into partitions or tasks. Each person gets one to three
+orders, each order a fresh order id and customer id, and each order its item lines and a
+single payment equal to its prices plus freight. Item lines travel with their order as
+an array, so the payment total is summed inside the order row and no step shuffles.
+
+The tables have the raw table names and columns the readers in
+:mod:`ordersight.sources.tables` expect; columns the generator does not model are left
+out and read back as NULL. Write them with :func:`write_generated_tables` and every
+report runs on them as on a real extract.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# State of the person's address and its weight in percent.
+STATE_WEIGHTS: list[tuple[str, float]] = [
+    ("SP", 42), ("RJ", 13), ("MG", 12), ("RS", 6), ("PR", 5), ("SC", 4),
+    ("BA", 4), ("DF", 3), ("GO", 3), ("ES", 2), ("PE", 3), ("CE", 3),
+]
+
+# First payment type, its share of people, and the chance of a second order after it.
+FIRST_PAYMENT: list[tuple[str, float, float]] = [
+    ("credit_card", 0.74, 0.066),
+    ("boleto", 0.19, 0.045),
+    ("voucher", 0.05, 0.050),
+    ("debit_card", 0.02, 0.052),
+]
+
+# Order status and its chance.
+STATUS_WEIGHTS: list[tuple[str, float]] = [
+    ("delivered", 0.97), ("shipped", 0.01), ("canceled", 0.01), ("invoiced", 0.01),
+]
+
+# Credit card instalments and their chances; other payment types pay in one.
+CARD_INSTALLMENTS: list[tuple[int, float]] = [
+    (1, 0.35), (2, 0.20), (3, 0.15), (4, 0.12), (6, 0.10), (10, 0.08),
+]
+
+PERIOD_DAYS = 30.4              # length of a start period; periods are not calendar months
+PERIOD_WEIGHT_RANGE = (1.0, 2.2)  # start-period weights rise linearly between these
+THIRD_ORDER_CHANCE = 0.25       # chance of a third order after a second
+SECOND_GAP_DAYS = (15, 94)      # days from the first to the second order, inclusive
+THIRD_GAP_DAYS = (20, 159)      # days from the second to the third order, inclusive
+REUSE_FIRST_TYPE = 0.8          # chance a later order pays with the first order's type
+EXTRA_ITEM_TRIALS = 2           # basket size is 1 + Binomial(trials, chance)
+EXTRA_ITEM_CHANCE = 0.25
+LOG_PRICE_MEAN = 4.0            # price is exp(Normal(mean, sd)), to cents
+LOG_PRICE_SD = 0.7
+FREIGHT_SHARE = (0.08, 0.22)    # freight is price times a uniform share, to cents
+
+TABLE_NAMES = ("customers", "shop_orders", "order_items", "order_payments")
+
+_MANTISSA = float(1 << 53)
+
+
+def make_id(prefix: str, key: Column) -> Column:
+    """``prefix_`` followed by the key as at least eight lower-case hex digits."""
+    return F.format_string(f"{prefix}_%08x", key.cast("long"))
+
+
+def uniform(seed: int, key: Column, tag: str, *more: Column) -> Column:
+    """A uniform in [0, 1) from the top 53 bits of the hash of (seed, key, tag, more)."""
+    h = F.xxhash64(F.lit(seed), key, F.lit(tag), *more)
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_MANTISSA)
+
+
+def int_between(u: Column, lo: int, hi: int) -> Column:
+    """An integer drawn uniformly from ``lo`` to ``hi``, both included."""
+    return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("int")
+
+
+def choice(u: Column, values: Sequence, weights: Sequence[float]) -> Column:
+    """The value whose slice of the cumulative weights holds the uniform ``u``."""
+    total = float(sum(weights))
+    edges = []
+    run = 0.0
+    for weight in weights[:-1]:
+        run += weight
+        edges.append(run / total)
+    out = F.lit(values[-1])
+    for value, edge in reversed(list(zip(values[:-1], edges))):
+        out = F.when(u < F.lit(edge), F.lit(value)).otherwise(out)
+    return out
+
+
+def normal(u1: Column, u2: Column) -> Column:
+    """A standard normal draw from two uniforms (Box-Muller)."""
+    return F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def _people(spark: SparkSession, n_customers: int, months: int, seed: int, start: dt.datetime, partitions) -> DataFrame:
+    lo, hi = PERIOD_WEIGHT_RANGE
+    period_weights = [lo + (hi - lo) * k / max(months - 1, 1) for k in range(months)]
+    types = [t for t, _, _ in FIRST_PAYMENT]
+    pid = F.col("id")
+    people = spark.range(0, n_customers, 1, partitions).select(
+        pid.alias("pid"),
+        choice(uniform(seed, pid, "period"), list(range(months)), period_weights).alias("period"),
+        choice(uniform(seed, pid, "state"), [s for s, _ in STATE_WEIGHTS], [w for _, w in STATE_WEIGHTS]).alias("state"),
+        choice(uniform(seed, pid, "first_type"), types, [w for _, w, _ in FIRST_PAYMENT]).alias("first_type"),
+        int_between(uniform(seed, pid, "day"), 0, 27).alias("d"),
+        int_between(uniform(seed, pid, "hour"), 0, 23).alias("h"),
+        int_between(uniform(seed, pid, "minute"), 0, 59).alias("mi"),
+        int_between(uniform(seed, pid, "gap2"), *SECOND_GAP_DAYS).alias("gap2"),
+        int_between(uniform(seed, pid, "gap3"), *THIRD_GAP_DAYS).alias("gap3"),
+        uniform(seed, pid, "second").alias("u_second"),
+        uniform(seed, pid, "third").alias("u_third"),
+    )
+    second_chance = F.lit(0.0)
+    for t, _, chance in FIRST_PAYMENT:
+        second_chance = F.when(F.col("first_type") == t, F.lit(chance)).otherwise(second_chance)
+    period_seconds = (F.col("period") * F.lit(PERIOD_DAYS * 86400)).cast("decimal(18,6)")
+    first_ts = (
+        F.lit(start).cast("timestamp_ntz")
+        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), period_seconds)
+        + F.make_dt_interval(F.col("d"), F.col("h"), F.col("mi"))
+    )
+    has_second = F.col("u_second") < second_chance
+    n_orders = F.when(has_second & (F.col("u_third") < F.lit(THIRD_ORDER_CHANCE)), 3).when(has_second, 2).otherwise(1)
+    return people.select("pid", "state", "first_type", "gap2", "gap3", first_ts.alias("first_ts"), n_orders.alias("n_orders"))
+
+
+def _orders(people: DataFrame, seed: int, n_products: int) -> DataFrame:
+    types = [t for t, _, _ in FIRST_PAYMENT]
+    orders = people.select("*", F.explode(F.sequence(F.lit(1), F.col("n_orders"))).alias("k"))
+    k = F.col("k")
+    okey = F.col("pid") * F.lit(3) + k - F.lit(1)
+    days_after = F.when(k == 2, F.col("gap2")).when(k == 3, F.col("gap2") + F.col("gap3")).otherwise(0)
+    redraw = choice(uniform(seed, okey, "redraw_type"), types, [w for _, w, _ in FIRST_PAYMENT])
+    reuse = uniform(seed, okey, "reuse_type") < F.lit(REUSE_FIRST_TYPE)
+    pay_type = F.when((k == 1) | reuse, F.col("first_type")).otherwise(redraw)
+    n_items = F.lit(1)
+    for trial in range(EXTRA_ITEM_TRIALS):
+        n_items = n_items + (uniform(seed, okey, f"extra_item_{trial}") < F.lit(EXTRA_ITEM_CHANCE)).cast("int")
+    installments = choice(
+        uniform(seed, okey, "installments"), [n for n, _ in CARD_INSTALLMENTS], [w for _, w in CARD_INSTALLMENTS]
+    )
+    orders = orders.select(
+        "pid",
+        "state",
+        okey.alias("okey"),
+        (F.col("first_ts") + F.make_dt_interval(days_after)).alias("ts"),
+        choice(uniform(seed, okey, "status"), [s for s, _ in STATUS_WEIGHTS], [w for _, w in STATUS_WEIGHTS]).alias(
+            "status"
+        ),
+        pay_type.alias("payment_type"),
+        F.when(pay_type == "credit_card", installments).otherwise(F.lit(1)).cast("int").alias("installments"),
+        n_items.alias("n_items"),
+    )
+
+    def line(i: Column) -> Column:
+        key = F.col("okey")
+        z = normal(uniform(seed, key, "price_a", i), uniform(seed, key, "price_b", i))
+        price_cents = F.round(F.exp(F.lit(LOG_PRICE_MEAN) + F.lit(LOG_PRICE_SD) * z) * F.lit(100.0))
+        lo, hi = FREIGHT_SHARE
+        share = F.lit(lo) + F.lit(hi - lo) * uniform(seed, key, "freight", i)
+        return F.struct(
+            i.alias("order_item_id"),
+            F.floor(uniform(seed, key, "product", i) * F.lit(n_products)).cast("long").alias("product"),
+            price_cents.cast("long").alias("price_cents"),
+            F.round(price_cents * share).cast("long").alias("freight_cents"),
+        )
+
+    lines = F.transform(F.sequence(F.lit(1), F.col("n_items")), line)
+    paid_cents = F.aggregate(lines, F.lit(0).cast("long"), lambda acc, x: acc + x["price_cents"] + x["freight_cents"])
+    return orders.withColumn("lines", lines).withColumn("paid_cents", paid_cents)
+
+
+def _cents(c: Column) -> Column:
+    return (c.cast("decimal(18,0)") / F.lit(100)).cast("decimal(18,2)").cast("double")
+
+
+def generate_tables(
+    spark: SparkSession,
+    n_customers: int = 30_000,
+    months: int = 24,
+    seed: int = 42,
+    start: dt.datetime = dt.datetime(2023, 1, 1),
+    n_products: int = 4_000,
+    partitions: int | None = None,
+) -> dict[str, DataFrame]:
+    """Seeded tables ``customers``, ``shop_orders``, ``order_items`` and
+    ``order_payments`` for ``n_customers`` people starting over ``months`` periods.
+
+    ``partitions`` splits the people range (default: the session's parallelism); it
+    changes the layout only, never a value.
+    """
+    if n_customers < 1 or months < 1 or n_products < 1:
+        raise ValueError("n_customers, months and n_products must be positive")
+    orders = _orders(_people(spark, n_customers, months, seed, start, partitions), seed, n_products)
+    order_id = make_id("order", F.col("okey"))
+    customer_id = make_id("customer", F.col("okey"))
+    customers = orders.select(
+        customer_id.alias("customer_id"),
+        make_id("person", F.col("pid")).alias("customer_unique_id"),
+        F.col("state").alias("customer_state"),
+    )
+    shop_orders = orders.select(
+        order_id.alias("order_id"),
+        customer_id.alias("customer_id"),
+        F.col("status").alias("order_status"),
+        F.col("ts").alias("order_purchase_timestamp"),
+    )
+    items = orders.select(order_id.alias("order_id"), F.inline("lines")).select(
+        "order_id",
+        F.col("order_item_id").cast("int"),
+        make_id("product", F.col("product")).alias("product_id"),
+        _cents(F.col("price_cents")).alias("price"),
+        _cents(F.col("freight_cents")).alias("freight_value"),
+    )
+    payments = orders.select(
+        order_id.alias("order_id"),
+        F.lit(1).alias("payment_sequential"),
+        "payment_type",
+        F.col("installments").alias("payment_installments"),
+        _cents(F.col("paid_cents")).alias("payment_value"),
+    )
+    return {"customers": customers, "shop_orders": shop_orders, "order_items": items, "order_payments": payments}
+
+
+def write_generated_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write each table to ``{out_dir}/{name}.{fmt}`` (headed text for csv) and return
+    the paths. Fails if a target exists, so an earlier extract is never overwritten."""
+    paths = {}
+    for name, df in tables.items():
+        path = os.path.join(out_dir, f"{name}.{fmt}")
+        writer = df.write.mode("errorifexists").format(fmt)
+        if fmt == "csv":
+            from ordersight.sources.outputs import CSV_OPTIONS
+
+            writer = writer.options(**CSV_OPTIONS)
+        writer.save(path)
+        paths[name] = path
+    return paths

@@ -1,0 +1,92 @@
+"""Seeded synthetic tables: same data for any split, the promised shapes, and a planted effect."""
+
+import os
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from ordersight.operators import experiments as ex
+from ordersight.operators import repeat as rp
+from ordersight.operators import spine as sp
+from ordersight.sources.generate import TABLE_NAMES, generate_tables, write_generated_tables
+from ordersight.sources.tables import bind_columns, load_order_tables
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    return generate_tables(spark, n_customers=3_000, months=6, seed=7, partitions=3)
+
+
+def test_same_rows_for_any_partition_count(spark, small):
+    other = generate_tables(spark, n_customers=3_000, months=6, seed=7, partitions=11)
+    for name in TABLE_NAMES:
+        a, b = small[name], other[name]
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
+        assert b.exceptAll(a).count() == 0
+
+
+def test_other_seed_gives_other_rows(spark, small):
+    other = generate_tables(spark, n_customers=3_000, months=6, seed=8, partitions=3)
+    assert other["order_items"].exceptAll(small["order_items"]).count() > 0
+
+
+def test_shapes(small):
+    customers, orders, items, payments = (small[n] for n in TABLE_NAMES)
+    people = customers.groupBy("customer_unique_id").count()
+    assert people.count() == 3_000
+    assert people.agg(F.min("count"), F.max("count")).first() == (1, 3)
+    assert customers.select("customer_id").distinct().count() == customers.count() == orders.count()
+    assert orders.select("order_id").distinct().count() == orders.count()
+    ids = [r.order_id for r in orders.select("order_id").limit(20).collect()]
+    assert all(re.fullmatch(r"order_[0-9a-f]{8,}", i) for i in ids)
+    statuses = {r.order_status for r in orders.select("order_status").distinct().collect()}
+    assert statuses <= {"delivered", "shipped", "canceled", "invoiced"}
+    per_order = items.groupBy("order_id").agg(F.count("*").alias("n"))
+    assert per_order.agg(F.min("n"), F.max("n")).first() == (1, 3)
+    assert payments.count() == orders.count()
+    assert payments.filter((F.col("payment_sequential") != 1)).count() == 0
+    assert payments.filter((F.col("payment_type") != "credit_card") & (F.col("payment_installments") != 1)).count() == 0
+
+
+def test_payment_equals_prices_plus_freight(small):
+    items = bind_columns(small["order_items"], "order_items")
+    payments = bind_columns(small["order_payments"], "order_payments")
+    cents = "decimal(18,2)"
+    due = items.groupBy("order_id").agg(
+        F.sum(F.col("price").cast(cents) + F.col("freight_value").cast(cents)).alias("due")
+    )
+    joined = payments.withColumn("payment_value", F.col("payment_value").cast(cents)).join(due, "order_id", "full")
+    assert joined.filter(F.col("due").isNull() | F.col("payment_value").isNull()).count() == 0
+    assert joined.filter(F.col("due") != F.col("payment_value")).count() == 0
+
+
+def test_repeat_gaps_stay_in_range(small):
+    orders = small["shop_orders"].join(small["customers"], "customer_id")
+    w = orders.groupBy("customer_unique_id").agg(
+        F.sort_array(F.collect_list("order_purchase_timestamp")).alias("ts")
+    )
+    gaps = w.filter(F.size("ts") >= 2).select(
+        ((F.unix_timestamp(F.col("ts")[1]) - F.unix_timestamp(F.col("ts")[0])) / 86400).alias("gap2")
+    )
+    lo, hi = gaps.agg(F.min("gap2"), F.max("gap2")).first()
+    assert 15 <= lo and hi <= 94
+
+
+def test_written_tables_read_back(spark, small, scratch_dir):
+    out = os.path.join(scratch_dir, "generated")
+    write_generated_tables(small, out)
+    back = load_order_tables(spark, out, names=TABLE_NAMES)
+    for name in TABLE_NAMES:
+        assert bind_columns(small[name], name).exceptAll(back[name]).count() == 0
+    with pytest.raises(Exception):
+        write_generated_tables(small, out)
+
+
+def test_planted_card_effect_is_found(spark):
+    t = {n: bind_columns(df, n) for n, df in generate_tables(spark).items()}
+    spine = sp.spine_from_tables(t["shop_orders"], t["customers"], t["order_payments"])
+    r = ex.readout_from_rates(rp.repeat_rate(rp.repeat_flags(spine))).first()
+    assert r.verdict == "REJECT H0"
+    assert r.diff_pp > 0
