@@ -2,17 +2,21 @@
 
 Every report reads the spine, so its plan matters most. Numbering a person's orders with
 a single window partitioned by person would put all of one heavy buyer's orders into one
-task. Instead orders are numbered in two levels:
-
-* within (person, purchase day) by a window partitioned on both, so a person's orders
-  spread over as many tasks as they have order days;
-* a day-level table, one row per (person, day) built by a partially aggregated
-  ``groupBy``, carries the count of the person's orders on earlier days, the previous
-  order day and the person's first order. Its per-person window holds at most one row
-  per calendar day, a size bounded by the calendar rather than by order volume.
-
-The order number is the day's base count plus the position within the day, which equals
-``row_number()`` over the person ordered by (ts, order_id).
+task, however many orders they have. Instead:
+
+* the orders are range-partitioned on the full sort key (person, ts, order_id), so the
+  partitions are contiguous slices of the global order and a heavy buyer's history is cut
+  into as many slices as its size needs; no slice is larger than a range partition;
+* a window partitioned by (slice, person) numbers the orders inside each slice and
+  gives each its previous order day and the slice's first order;
+* only a person whose history crosses a slice boundary needs a correction, and each
+  boundary cuts at most one person, so the corrections (orders on earlier slices, the
+  last order day of the previous slice, the person's first order) come from at most two
+  rows per slice. That table is bounded by the partition count, not by the data, and is
+  broadcast to every row without a shuffle.
+
+The order number is the slice's base count plus the position within the slice, which
+equals ``row_number()`` over the person ordered by (ts, order_id).
 """
 
 from __future__ import annotations
@@ -124,36 +128,55 @@ def enrich_orders(
     )
 
 
-def spine_with_days(enriched: DataFrame, materialize: bool = True) -> DataFrame:
+def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int | None = None) -> DataFrame:
     """The order spine plus two helper columns: ``day`` (purchase date) and
     ``prev_order_day`` (purchase date of the person's previous order, NULL for the first).
 
-    With ``materialize`` the numbered rows are written once as Parquet into the session's
-    checkpoint folder, so the day-level branch and the row branch both read them instead
-    of each re-running the scans and joins behind ``enriched``; it also cuts the lineage
-    that a lost executor would otherwise replay.
+    ``slices`` is the number of range partitions (default: the session's shuffle
+    partitions). With ``materialize`` the numbered rows are written once as Parquet into
+    the session's checkpoint folder, so the boundary corrections and the rows both read
+    them instead of each re-running the scans and joins behind ``enriched``; it also cuts
+    the lineage that a lost executor would otherwise replay.
     """
-    e = enriched.withColumn("day", F.to_date("ts"))
-    in_day = Window.partitionBy("person", "day")
-    numbered = e.select(
+    n = slices or int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        enriched.withColumn("day", F.to_date("ts"))
+        .repartitionByRange(n, "person", "ts", "order_id")
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    group = Window.partitionBy("_slice", "person")
+    ordered = group.orderBy("ts", "order_id")
+    numbered = sliced.select(
         "*",
-        F.row_number().over(in_day.orderBy("ts", "order_id")).alias("_in_day"),
-        F.count(F.lit(1)).over(in_day).alias("_n"),
+        F.row_number().over(ordered).alias("_pos"),
+        F.lag("day").over(ordered).alias("_prev_day"),
+        F.count(F.lit(1)).over(group).alias("_n"),
+        F.max("day").over(group).alias("_last_day"),
+        F.first(F.struct("ts", "payment_type", "state")).over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ).alias("_first"),
     )
     if materialize:
         numbered = materialize_rows(numbered, "spine")
-    # The first order of each (person, day) stands for the day.
-    by_day = Window.partitionBy("person").orderBy("day")
-    daily = numbered.filter(F.col("_in_day") == 1).select(
+    heads = numbered.filter(F.col("_pos") == 1).select("_slice", "person", "_n", "_last_day", "_first")
+    # Slices are contiguous key ranges, so only a slice's first and last person can
+    # continue on a neighbouring slice: at most two candidate rows per slice.
+    ends = heads.groupBy("_slice").agg(F.min("person").alias("_lo"), F.max("person").alias("_hi"))
+    edge = heads.join(
+        F.broadcast(ends), (heads["_slice"] == ends["_slice"]) & heads["person"].isin(ends["_lo"], ends["_hi"])
+    ).select(heads["*"])
+    across = Window.partitionBy("person").orderBy("_slice")
+    fixes = edge.select(
+        "_slice",
         "person",
-        "day",
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
-        F.lag("day").over(by_day).alias("_prev_day"),
-        F.first(F.struct("ts", "payment_type", "state")).over(
-            by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ).alias("_first"),
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
+        F.lag("_last_day").over(across).alias("_slice_prev_day"),
+        F.first("_first").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
+            "_person_first"
+        ),
     )
-    s = numbered.drop("_n").join(daily, ["person", "day"], "inner")
+    s = numbered.join(F.broadcast(fixes), ["_slice", "person"], "left")
+    first = F.coalesce(F.col("_person_first"), F.col("_first"))
     return s.select(
         "order_id",
         "person",
@@ -163,13 +186,13 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True) -> DataFrame:
         "paid",
         "payment_type",
         month_start("ts").alias("order_month"),
-        (F.col("_base") + F.col("_in_day")).cast("long").alias("order_seq"),
-        F.col("_first.ts").alias("first_ts"),
-        month_start(F.col("_first.ts")).alias("cohort_month"),
-        F.col("_first.payment_type").alias("first_payment_type"),
-        F.col("_first.state").alias("first_state"),
+        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_pos")).cast("long").alias("order_seq"),
+        first.getField("ts").alias("first_ts"),
+        month_start(first.getField("ts")).alias("cohort_month"),
+        first.getField("payment_type").alias("first_payment_type"),
+        first.getField("state").alias("first_state"),
         "day",
-        F.when(F.col("_in_day") > 1, F.col("day")).otherwise(F.col("_prev_day")).alias("prev_order_day"),
+        F.when(F.col("_pos") > 1, F.col("_prev_day")).otherwise(F.col("_slice_prev_day")).alias("prev_order_day"),
     )
 
 
