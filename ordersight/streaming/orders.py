@@ -222,9 +222,12 @@ def _two_earliest_tracker():
             if o2 is not None:
                 held[o2] = t2
         for pdf in batches:
-            for oid, ts in zip(pdf["order_id"], pdf["ts_us"]):
-                if oid not in held:
-                    held[oid] = int(ts)
+            # Per chunk, only the two earliest order ids not already held can enter; the
+            # first time seen for an id wins, as it would row by row.
+            fresh = pdf.loc[~pdf["order_id"].isin(list(held)), ["order_id", "ts_us"]].drop_duplicates("order_id")
+            fresh = fresh.sort_values(["ts_us", "order_id"], kind="stable").head(2)
+            for oid, ts in zip(fresh["order_id"], fresh["ts_us"]):
+                held[oid] = int(ts)
             held = dict(sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2])
         best = sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2]
         o1, t1 = best[0]
