@@ -170,7 +170,6 @@ def order_line_summary(kept: DataFrame, items: DataFrame) -> DataFrame:
         items.select(
             "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
         ),
-        "order_id",
     )
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),

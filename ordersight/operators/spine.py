@@ -47,13 +47,14 @@ SPINE_COLUMNS = [
 ]
 
 
-def distinct_rows(df: DataFrame, *key: str) -> DataFrame:
-    """Exact distinct rows, shuffled once by ``key``.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact distinct rows.
 
-    Hash-partitioning on the key satisfies both the de-duplication and any later
-    aggregate or join on the same key, so the rows move only once.
+    Copies collapse in a map-side partial aggregate before anything is shuffled, so a
+    group of copies holding a large share of all rows never travels to one task; only
+    distinct rows reach the later join or aggregate on the table's key.
     """
-    return df.repartition(*key).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def collapse_payments(payments: DataFrame) -> DataFrame:
@@ -67,7 +68,6 @@ def collapse_payments(payments: DataFrame) -> DataFrame:
     """
     p = distinct_rows(
         payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
-        "order_id",
     )
     usable = F.when(
         F.col("payment_sequential").isNotNull() & F.col("payment_type").isNotNull(),
@@ -91,10 +91,9 @@ def kept_orders(orders: DataFrame, customers: DataFrame, exclude_status: tuple[s
         & ~F.col("order_status").isin(*exclude_status)
         & F.col("ts").isNotNull()
     )
-    o = distinct_rows(o, "order_id")
+    o = distinct_rows(o)
     c = distinct_rows(
         customers.select("customer_id", F.col("customer_unique_id").alias("person"), F.col("customer_state").alias("state")),
-        "customer_id",
     )
     return o.join(c, "customer_id", "inner").select("order_id", "person", "state", "order_status", "ts")
 
@@ -117,11 +116,10 @@ def enrich_orders(
         & ~F.col("order_status").isin(*exclude_status)
         & F.col("ts").isNotNull()
     )
-    o = distinct_rows(o, "order_id")
+    o = distinct_rows(o)
     paid = o.join(collapse_payments(payments), "order_id", "left")
     c = distinct_rows(
         customers.select("customer_id", F.col("customer_unique_id").alias("person"), F.col("customer_state").alias("state")),
-        "customer_id",
     )
     return paid.join(c, "customer_id", "inner").select(
         "order_id", "person", "state", "order_status", "ts", "paid", "payment_type"
