@@ -90,3 +90,16 @@ def test_planted_card_effect_is_found(spark):
     r = ex.readout_from_rates(rp.repeat_rate(rp.repeat_flags(spine))).first()
     assert r.verdict == "REJECT H0"
     assert r.diff_pp > 0
+
+
+def test_command_line_writes_tables(spark, scratch_dir, capsys):
+    from ordersight.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    main(["generate", "--out", out, "--people", "200", "--months", "2", "--seed", "3"])
+    printed = capsys.readouterr().out
+    back = load_order_tables(spark, out, names=TABLE_NAMES)
+    assert all(name in printed for name in TABLE_NAMES)
+    assert back["customers"].select("customer_unique_id").distinct().count() == 200
+    want = generate_tables(spark, n_customers=200, months=2, seed=3)["shop_orders"]
+    assert bind_columns(want, "shop_orders").exceptAll(back["shop_orders"]).count() == 0
