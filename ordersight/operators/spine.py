@@ -159,21 +159,27 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
     heads = numbered.filter(F.col("_pos") == 1).select("_slice", "person", "_n", "_last_day", "_first")
     # Slices are contiguous key ranges, so only a slice's first and last person can
     # continue on a neighbouring slice: at most two candidate rows per slice.
-    ends = heads.groupBy("_slice").agg(F.min("person").alias("_lo"), F.max("person").alias("_hi"))
-    edge = heads.join(
-        F.broadcast(ends), (heads["_slice"] == ends["_slice"]) & heads["person"].isin(ends["_lo"], ends["_hi"])
-    ).select(heads["*"])
+    # A NULL person sorts first and is one group, as in a window partitioned by person.
+    ends = heads.groupBy("_slice").agg(
+        F.min("person").alias("_lo"), F.max("person").alias("_hi"), F.bool_or(F.col("person").isNull()).alias("_null")
+    )
+    at_end = heads["person"].isin(ends["_lo"], ends["_hi"]) | (heads["person"].isNull() & ends["_null"])
+    edge = heads.join(F.broadcast(ends), (heads["_slice"] == ends["_slice"]) & at_end).select(heads["*"])
     across = Window.partitionBy("person").orderBy("_slice")
     fixes = edge.select(
-        "_slice",
-        "person",
+        F.col("_slice").alias("_fix_slice"),
+        F.col("person").alias("_fix_person"),
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
         F.lag("_last_day").over(across).alias("_slice_prev_day"),
         F.first("_first").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
             "_person_first"
         ),
     )
-    s = numbered.join(F.broadcast(fixes), ["_slice", "person"], "left")
+    s = numbered.join(
+        F.broadcast(fixes),
+        (numbered["_slice"] == fixes["_fix_slice"]) & numbered["person"].eqNullSafe(fixes["_fix_person"]),
+        "left",
+    )
     first = F.coalesce(F.col("_person_first"), F.col("_first"))
     return s.select(
         "order_id",

@@ -66,9 +66,20 @@ def test_hot_person_on_one_day_spans_slices(spark):
         F.lit(1.0).alias("paid"),
         F.lit("credit_card").alias("payment_type"),
     )
-    enriched = hot.unionByName(others)
-    slices = enriched.repartitionByRange(8, "person", "ts", "order_id").filter(F.col("person") == "bulk")
-    assert slices.select(F.spark_partition_id()).distinct().count() > 1
+    # Orders whose person is unknown form one group of their own.
+    unknown = spark.range(2500).select(
+        F.format_string("u%06d", "id").alias("order_id"),
+        F.lit(None).cast("string").alias("person"),
+        F.lit("BA").alias("state"),
+        F.lit("delivered").alias("order_status"),
+        (F.lit("2023-02-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.col("id") % 90)).alias("ts"),
+        F.lit(2.0).alias("paid"),
+        F.lit("debit_card").alias("payment_type"),
+    )
+    enriched = hot.unionByName(others).unionByName(unknown)
+    ranged = enriched.repartitionByRange(8, "person", "ts", "order_id")
+    assert ranged.filter(F.col("person") == "bulk").select(F.spark_partition_id()).distinct().count() > 1
+    assert ranged.filter(F.col("person").isNull()).select(F.spark_partition_id()).distinct().count() > 1
     got = sp.spine_with_days(enriched, slices=8)
     w = Window.partitionBy("person").orderBy("ts", "order_id")
     want = enriched.select(
