@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.words import strip, words
 from ordersight.sources.outputs import materialize
 
-SYMBOLS = r"[^#*$%&|<>]+"
+NOT_SYMBOLS = r"[^#*$%&|<>]+"
+WINDOW = 8
 
 
 def _line_key(line: Column) -> Column:
@@ -70,56 +71,44 @@ def frequent_lines(
     )
 
 
-def _repeated_words(ids: Column, starts: Column, window: int) -> Column:
-    """Words covered by the windows starting at ``starts`` (ascending positions)."""
-    gaps = F.transform(starts, lambda p, i: F.least(F.coalesce(F.get(starts, i + 1) - p, F.lit(window)), F.lit(window)))
-    return F.aggregate(gaps, F.lit(0), lambda a, b: a + b).cast("long")
-
-
-def _measures(docs: DataFrame, text: Column, window: int) -> DataFrame:
+def _measures(docs: DataFrame, text: Column) -> DataFrame:
     """Adds the measures of each document on its own to ``docs``."""
     d = docs.withColumn("_words", words(text))
-    d = d.withColumn("_ids", F.transform("_words", lambda w: F.xxhash64(w)))
-    ids = F.col("_ids")
-    d = d.withColumn(
-        "_windows",
-        F.when(
-            F.size(ids) >= window,
-            F.transform(F.sequence(F.lit(0), F.size(ids) - window), lambda i: F.xxhash64(*[F.get(ids, i + k) for k in range(window)])),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
+    d = d.withColumn("_windows", F.transform("_words", lambda w: F.xxhash64(w)))
+    for step in (1, 2, 4):  # hashes of runs of two, four and eight words
+        runs = F.col("_windows")
+        d = d.withColumn(
+            "_windows",
+            F.zip_with(
+                F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))),
+                F.slice(runs, step + 1, 2**31 - 1),
+                lambda a, b: F.xxhash64(a, b),
+            ),
+        )
     # Only a document with two equal windows needs their positions.
     d = d.withColumn(
         "_sorted",
         F.when(
             F.size(F.array_distinct("_windows")) < F.size("_windows"),
-            F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+            F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
         ),
     )
     s = F.col("_sorted")
-    d = d.withColumn(
-        "_starts",
-        F.array_sort(
-            F.transform(
-                F.filter(
-                    s,
-                    lambda x, i: F.coalesce(x.h == F.get(s, i - 1).h, F.lit(False))
-                    | F.coalesce(x.h == F.get(s, i + 1).h, F.lit(False)),
-                ),
-                lambda x: x.i,
-            )
-        ),
-    )
+    equal = lambda a, b: F.coalesce(a.h == b.h, F.lit(False))
+    repeated = F.filter(s, lambda x, i: equal(x, F.get(s, i - 1)) | equal(x, F.get(s, i + 1)))
+    d = d.withColumn("_starts", F.sort_array(F.transform(repeated, lambda x: x.i)))
+    starts = F.col("_starts")
+    covered = F.transform(starts, lambda p, i: F.least(F.coalesce(F.get(starts, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW)))
     lines = _lines(text)
     whole = F.coalesce(text, F.lit(""))
     return (
         d.withColumn("_lines", lines)
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.concat_ws("", "_words")).cast("long"))
-        .withColumn("n_symbols", F.length(F.regexp_replace(whole, SYMBOLS, "")).cast("long"))
+        .withColumn("n_symbols", F.length(F.regexp_replace(whole, NOT_SYMBOLS, "")).cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("n_repeat_words", F.coalesce(_repeated_words(ids, F.col("_starts"), window), F.lit(0).cast("long")))
-        .drop("_words", "_ids", "_windows", "_sorted", "_starts", "_lines")
+        .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
+        .drop("_words", "_windows", "_sorted", "_starts", "_lines")
     )
 
 
@@ -129,7 +118,6 @@ def judge_documents(
     host: str = "source",
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    window: int = 8,
     min_documents: int = 10,
     min_share: float = 0.05,
     min_left_percent: int = 30,
@@ -149,7 +137,7 @@ def judge_documents(
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     rows = rows.withColumn("host", F.coalesce(F.col("document")[host], F.lit("")))
     body = F.col("document")[text]
-    judged = _measures(rows.join(shared, "host", "left"), body, window)
+    judged = _measures(rows.join(shared, "host", "left"), body)
     is_shared = lambda x: F.array_contains("line_keys", _line_key(x))
     removed = F.filter(_lines(body), is_shared)
     judged = judged.withColumn(

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
-SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
 def strip(text: Column) -> Column:
@@ -20,8 +19,10 @@ def strip(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The text's words in order; an empty array for a null or blank text."""
-    inner = strip(F.coalesce(text, F.lit("")))
-    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE_RUN))
+    spaced = F.coalesce(text, F.lit(""))
+    for c in SPACES[1:]:  # splitting at one plain character needs no regular expression
+        spaced = F.replace(spaced, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:
