@@ -81,7 +81,7 @@ def _measures(docs: DataFrame, text: Column) -> DataFrame:
             "_windows",
             F.zip_with(
                 F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))),
-                F.slice(runs, step + 1, 2**31 - 1),
+                F.slice(runs, F.lit(step + 1), F.size(runs)),
                 lambda a, b: F.xxhash64(a, b),
             ),
         )
