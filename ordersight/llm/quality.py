@@ -16,6 +16,8 @@ the same at every corpus size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,45 +73,51 @@ def frequent_lines(
     )
 
 
-def _measures(docs: DataFrame, text: Column) -> DataFrame:
-    """Adds the measures of each document on its own to ``docs``."""
-    d = docs.withColumn("_words", words(text))
-    d = d.withColumn("_windows", F.transform("_words", lambda w: F.xxhash64(w)))
-    for step in (1, 2, 4):  # hashes of runs of two, four and eight words
-        runs = F.col("_windows")
-        d = d.withColumn(
-            "_windows",
-            F.zip_with(
-                F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))),
-                F.slice(runs, F.lit(step + 1), F.size(runs)),
-                lambda a, b: F.xxhash64(a, b),
-            ),
-        )
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _repeat_words(words: Column) -> Column:
+    """Number of words inside windows that occur twice or more."""
+    def join_runs(runs: Column, step: int) -> Column:
+        before = F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0)))
+        return F.zip_with(before, F.slice(runs, F.lit(step + 1), F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+    windows = F.transform(words, lambda w: F.xxhash64(w))
+    windows = _let(windows, lambda runs: join_runs(runs, 1))  # hashes of two words
+    windows = _let(windows, lambda runs: join_runs(runs, 2))  # of four
+    windows = _let(windows, lambda runs: join_runs(runs, 4))  # of eight
+
+    def covered(windows: Column) -> Column:
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return _let(placed, lambda s: _let(F.sort_array(repeated(s)), lengths))
+
+    def repeated(s: Column) -> Column:
+        equal = lambda x, i: F.coalesce(x.h == F.get(s, i).h, F.lit(False))
+        return F.transform(F.filter(s, lambda x, i: equal(x, i - 1) | equal(x, i + 1)), lambda x: x.i)
+
+    def lengths(starts: Column) -> Column:
+        new = F.transform(starts, lambda p, i: F.least(F.coalesce(F.get(starts, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW)))
+        return F.aggregate(new, F.lit(0), lambda a, b: a + b)
+
     # Only a document with two equal windows needs their positions.
-    d = d.withColumn(
-        "_sorted",
-        F.when(
-            F.size(F.array_distinct("_windows")) < F.size("_windows"),
-            F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+    return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
+
+
+def _measures(text: Column) -> Column:
+    """The measures of a document on its own, as a struct."""
+    of_words = _let(
+        words(text),
+        lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", w)).cast("long").alias("word_chars"),
+            _repeat_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
-    s = F.col("_sorted")
-    equal = lambda a, b: F.coalesce(a.h == b.h, F.lit(False))
-    repeated = F.filter(s, lambda x, i: equal(x, F.get(s, i - 1)) | equal(x, F.get(s, i + 1)))
-    d = d.withColumn("_starts", F.sort_array(F.transform(repeated, lambda x: x.i)))
-    starts = F.col("_starts")
-    covered = F.transform(starts, lambda p, i: F.least(F.coalesce(F.get(starts, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW)))
-    lines = _lines(text)
-    whole = F.coalesce(text, F.lit(""))
-    return (
-        d.withColumn("_lines", lines)
-        .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("word_chars", F.length(F.concat_ws("", "_words")).cast("long"))
-        .withColumn("n_symbols", F.length(F.regexp_replace(whole, NOT_SYMBOLS, "")).cast("long"))
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
-        .drop("_words", "_windows", "_sorted", "_starts", "_lines")
-    )
+    symbols = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), NOT_SYMBOLS, "")).cast("long")
+    repeated_lines = _let(_lines(text), lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
+    return F.struct(of_words.alias("words"), symbols.alias("n_symbols"), repeated_lines.alias("n_dup_lines"))
 
 
 def judge_documents(
@@ -137,7 +145,10 @@ def judge_documents(
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     rows = rows.withColumn("host", F.coalesce(F.col("document")[host], F.lit("")))
     body = F.col("document")[text]
-    judged = _measures(rows.join(shared, "host", "left"), body)
+    judged = rows.join(shared, "host", "left").withColumn("measures", _measures(body))
+    own = {name: F.col(f"measures.{name}") for name in ("n_symbols", "n_dup_lines")}
+    own |= {name: F.col(f"measures.words.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}
+    judged = judged.withColumns(own)
     is_shared = lambda x: F.array_contains("line_keys", _line_key(x))
     removed = F.filter(_lines(body), is_shared)
     judged = judged.withColumn(
