@@ -26,6 +26,7 @@ from ordersight.sources.outputs import materialize
 
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 8
+PARTS = 32
 
 
 def _line_key(line: Column) -> Column:
@@ -145,7 +146,10 @@ def judge_documents(
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     rows = rows.withColumn("host", F.coalesce(F.col("document")[host], F.lit("")))
     body = F.col("document")[text]
-    judged = rows.join(shared, "host", "left").withColumn("measures", _measures(body))
+    # A host may hold much of the corpus, so its documents are dealt out in parts.
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(body), F.lit(PARTS).cast("long")))
+    judged = rows.join(shared, ["host", "part"], "left").withColumn("measures", _measures(body))
     own = {name: F.col(f"measures.{name}") for name in ("n_symbols", "n_dup_lines")}
     own |= {name: F.col(f"measures.words.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}
     judged = judged.withColumns(own)
