@@ -31,7 +31,10 @@ from tokenizers import Tokenizer
 
 NEVER = 1 << 60
 SLICE_CHARS = 4_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+KNOWN_PAIRS = 400_000
+#: Contractions, runs of letters, single digits, and runs of anything else but white space.
+PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def byte_symbols() -> dict[int, str]:
@@ -59,8 +62,8 @@ class WordTrie:
             # A token counts only if its own text is merged into it.
             if token not in self.parts or self._apart(*self.parts[token], before=self.born[token]):
                 self.tokens[text] = token
-        #: For each ending of a token: the token that it is itself, if any.
-        self.endings = {text[i:]: None for text in self.tokens for i in range(len(text))} | self.tokens
+        #: For each ending of a token: the token that it is itself, or -1.
+        self.endings = {text[i:]: -1 for text in self.tokens for i in range(len(text))} | self.tokens
         self.apart: dict[tuple[int, int], bool] = {}
 
     def _apart(self, left: int, right: int, before: int = NEVER) -> bool:
@@ -82,54 +85,66 @@ class WordTrie:
             else:
                 right_gone, right = right_born, self.parts[right][0]
 
-    def _last(self, word: str, end: int, states: list[int], suffix: str = "") -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it starts."""
-        piece, known = word[:end] + suffix, self.endings
-        for start in range(end - 1, -1, -1):
-            ending = piece[start:]
-            if ending not in known:
-                break
-            token = known[ending]
-            if token is None:
-                continue
-            if start == 0:
-                return token, 0
-            pair = (states[start], token)
-            apart = self.apart.get(pair)
-            if apart is None:
-                apart = self.apart[pair] = self._apart(*pair)
-            if apart:
-                return token, start
-        raise ValueError(f"no token ends {word[:end]!r}")
-
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """The tokens of each distinct word, given as byte symbols."""
-        if len(self.apart) > 4 * KNOWN_WORDS:
+        if len(self.apart) > KNOWN_PAIRS:
             self.apart.clear()
+        endings, borders = self.endings, self.apart
+        # For each length of the current word's prefix: its last token, and where that starts.
         before, states, starts = "", [-1], [0]
         for word in sorted(words):
             shared, most = 0, min(len(word), len(states)) - 1
             while shared < most and word[shared] == before[shared]:
                 shared += 1
             del states[shared + 1 :], starts[shared + 1 :]
-            for end in range(shared + 1, len(word)):
-                token, start = self._last(word, end, states)
+            for end in range(shared + 1, len(word) + 1):
+                prefix = word[:end] if end < len(word) else word + self.suffix
+                for start in range(end - 1, -1, -1):
+                    token = endings[prefix[start:]]
+                    if token < 0:
+                        continue
+                    if not start:
+                        break
+                    pair = (states[start], token)
+                    apart = borders.get(pair)
+                    if apart is None:
+                        apart = borders[pair] = self._apart(*pair)
+                    if apart:
+                        break
+                else:
+                    raise ValueError(f"no token ends {prefix!r}")
                 states.append(token)
                 starts.append(start)
-            token, at = self._last(word, len(word), states, self.suffix)
-            found = [token]
+            at, found = len(word), []
             while at:
                 found.append(states[at])
                 at = starts[at]
+            states.pop()  # with the suffix, it is no one's prefix
+            starts.pop()
             yield word, found[::-1]
             before = word
 
 
+def _latin_pieces() -> re.Pattern:
+    """Words of lower-case texts up to U+00FF, as the pattern of the definition has them."""
+    chars = [chr(c) for c in range(256)]
+    letters = re.escape("".join(c for c in chars if c.isalpha()))
+    numbers = re.escape("".join(c for c in chars if c.isnumeric()))
+    spaces = r" \t\n\v\f\r\x85\xa0"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{spaces}{letters}{numbers}]+")
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class Codec:
     """Encodes and decodes whole texts with one tokenizer definition."""
 
-    #: The same pieces as the definition's own pattern, for texts in ASCII.
-    ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+    LATIN_PIECES = _latin_pieces()
 
     def __init__(self, definition: str):
         read = json.loads(definition)
@@ -137,13 +152,14 @@ class Codec:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.trie = WordTrie(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.normalizer = Tokenizer.from_str(definition).normalizer
-        split = read["pre_tokenizer"]["pretokenizers"][0]
-        self.pieces = regex.compile(split["pattern"]["Regex"])
+        self.pieces = regex.compile(read["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
         self.special_pattern = re.compile("|".join(f"({re.escape(s)})" for s in self.special) or r"(?!)")
+        split = read["pre_tokenizer"]["pretokenizers"][0]
         steps = [n["type"] for n in read["normalizer"]["normalizers"]]
-        self.lowers = steps == ["NFC", "Replace", "Lowercase"]  # of which only the last changes the words of Latin-1 texts
+        #: Texts up to U+00FF are in normal form already and only need lower case.
+        self.plain = steps == ["NFC", "Replace", "Lowercase"] and split["pattern"]["Regex"] == PLAIN_PATTERN
         names = {i: s for s, i in (model["vocab"] | self.special).items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         self.known: dict[str, bytes] = {}
@@ -156,16 +172,14 @@ class Codec:
         return [w for p in parts for w in ([p] if p in self.special else self._plain_words(p))]
 
     def _plain_words(self, text: str) -> list[str]:
-        if self.lowers and text.isascii():
-            return self.ASCII_PIECES.findall(text.lower())
-        if self.lowers and max(text) <= "\xff":
-            return self.pieces.findall(text.lower())
+        if self.plain and _is_latin(text):
+            return self.LATIN_PIECES.findall(text.lower())
         return self.pieces.findall(self.normalizer.normalize_str(text))
 
     def _learn(self, words: set[str]) -> None:
         """Have the tokens of ``words`` in ``known``, as little-endian 32-bit numbers."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS:  # keep those in use
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         self.known |= {s: struct.pack("<I", i) for s, i in self.special.items()}
         new = {}
         for w in words - self.known.keys():
