@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import components
@@ -36,7 +36,8 @@ BLOCKS = 64
 RANK_BITS = 60
 FRAGMENTS = 8
 FILTER_BITS = 23
-SKETCH_BITS = 512
+SKETCH_BITS = 128
+WIDE_SKETCH_BITS = 4096
 
 
 def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -87,21 +88,24 @@ def _ranks(texts: pa.Array, size: int, classes: np.ndarray) -> Iterator[list[np.
         yield np.split(ranks[first], distinct[ends[:-1]]) if len(counts) else []
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
+def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)]).astype(kind)))
 
 
 def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) -> DataFrame:
-    """Per document the size of its set, two hashes of it, its first n-grams and a sketch.
+    """Per document the size of its set, two hashes of it, its first n-grams and two sketches.
 
-    The sketch has a bit for every 1 / SKETCH_BITS of all n-grams, turned over by each that
-    the document has. Two sketches differ in no more bits than the sets in n-grams.
+    Each n-gram of the document turns over one bit of a sketch. Two sketches therefore differ
+    in no more bits than the sets do in n-grams.
     """
 
+    def sketch(ngrams: np.ndarray, bits: int) -> np.ndarray:
+        return np.packbits(np.bincount(ngrams % bits, minlength=bits).astype(np.uint8) & 1).view("<i8")
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, first, sketch = [], [], [], [], []
+            n, one, two, first, narrow, wide = [], [], [], [], [], []
             for part in _ranks(batch.column("text"), size, classes.value):
                 for r in part:
                     n.append(len(r))
@@ -109,17 +113,20 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
                     one.append(int(mixed.sum()))
                     two.append(int(((mixed ^ (mixed >> 32)) * 0x1C69B3F74AC4AE35).sum()))
                     first.append(r[: len(r) + 1 - -(-percent * len(r) // 100)])
-                    sketch.append(np.packbits(np.bincount(r % SKETCH_BITS, minlength=SKETCH_BITS).astype(np.uint8) & 1).view("<i8"))
+                    narrow.append(sketch(r, SKETCH_BITS))
+                    wide.append(sketch(r, WIDE_SKETCH_BITS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two)), _lists(first), _lists(sketch)],
-                ["id", "n", "one", "two", "first", "sketch"],
+                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two)), *map(_lists, (first, narrow, wide))],
+                ["id", "n", "one", "two", "first", "sketch", "wide"],
             )
 
-    return docs.select("id", "text").mapInArrow(sign, "id long, n long, one long, two long, first array<long>, sketch array<long>")
+    fields = "id long, n long, one long, two long, first array<long>, sketch array<long>, wide array<long>"
+    return docs.select("id", "text").mapInArrow(sign, fields)
 
 
 def _segments(docs: DataFrame, size: int, classes, wanted: DataFrame) -> DataFrame:
-    """The n-grams of each document in ``wanted`` (id) by fragment of the global order.
+    """The n-grams of each document in ``wanted`` (id) by fragment of the global order, as
+    the low half of their places in it.
 
     A filter of fixed size keeps out most other documents before any work is done on them.
     """
@@ -139,11 +146,11 @@ def _segments(docs: DataFrame, size: int, classes, wanted: DataFrame) -> DataFra
             for part in _ranks(batch.column("text"), size, classes.value):
                 pieces = [p for r in part for p in np.split(r, np.searchsorted(r, bounds))]
                 owners = np.repeat(ids[at : at + len(part)], FRAGMENTS)
-                arrays = [pa.array(owners, pa.int64()), pa.array(np.tile(np.arange(FRAGMENTS), len(part)), pa.int32()), _lists(pieces)]
+                arrays = [pa.array(owners, pa.int64()), pa.array(np.tile(np.arange(FRAGMENTS), len(part)), pa.int32()), _lists(pieces, np.int32)]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "fragment", "ngrams"])
                 at += len(part)
 
-    segments = docs.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(cut, "id long, fragment int, ngrams array<long>")
+    segments = docs.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(cut, "id long, fragment int, ngrams array<int>")
     return segments.where("size(ngrams) > 0")
 
 
@@ -171,43 +178,40 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = spark.sparkContext.broadcast(common_classes(docs, "text", size))
     signed = materialize(_signatures(docs, "text", size, percent, classes), "signatures")
     sets = signed.where("n > 0 and id is not null").groupBy("one", "two", "n")
-    sets = sets.agg(F.min("id").alias("id"), F.first("first").alias("first"), F.first("sketch").alias("sketch"))
-    sets = materialize(sets, "sets")
+    sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("first", "sketch", "wide")]), "sets")
 
-    def may_link(a: str, b: str):
+    def may_link(n_a: Column, n_b: Column, a: Column, b: Column, bits: int) -> Column:
         """Whether neither the sizes nor the sketches of two sets rule out a link."""
-        n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-        differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64))
+        differ = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64))
         return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct(), "pairs")
+        """Those of the pairs (a, b) that are similar enough."""
+        of = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}"))
+        pairs = pairs.distinct().join(of("a"), "a").join(of("b"), "b")
+        pairs = pairs.where(may_link(*map(F.col, ("n_a", "n_b", "wide_a", "wide_b")), WIDE_SKETCH_BITS))
+        pairs = materialize(pairs.select("a", "b", F.expr("n_a + n_b").alias("both")), "pairs")
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
         return materialize(_links(pairs, materialize(_segments(docs, size, classes, ids), "segments"), percent), "links")
 
     # Every set meets one other at each of its first n-grams.
-    own = F.struct("id", "n", "sketch")
-    ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n")
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("first"))
-    met = ngrams.join(shared.where("sets > 1"), "ngram").select("ngram", "id", F.col("first.id").alias("pivot"))
-    met = materialize(met, "met")
-    known = sets.select("id", own.alias("own"))
-    pairs = met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = pairs.join(known.select(F.col("id").alias("a"), F.col("own").alias("set_a")), "a")
-    pairs = pairs.join(known.select(F.col("id").alias("b"), F.col("own").alias("set_b")), "b").where(may_link("set_a", "set_b"))
-    links = linked(pairs.select("a", "b", F.expr("set_a.n + set_b.n").alias("both")))
+    ngrams = sets.select(F.explode("first").alias("ngram"), "id").repartition("ngram")
+    pivot = F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("pivot")
+    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), pivot).where("sets > 1")
+    met = materialize(ngrams.join(shared, "ngram").select("ngram", "id", F.col("pivot.id").alias("pivot")), "met")
+    links = linked(met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
 
     # Those that the first did not link may still link with others that they met there.
     found = components(links)
-    group = F.coalesce("component", "id")
-    grouped = known.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", "own", group.alias("group"))
-    grouped = materialize(grouped, "groups")
-    met = met.join(grouped, "id").join(grouped.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group")), "pivot")
-    met = materialize(met.select("ngram", F.col("own").alias("set"), "group", (F.col("group") != F.col("pivot_group")).alias("stray")), "met")
+    grouped = sets.select("id", "n", "sketch").join(found.withColumnRenamed("node", "id"), "id", "left")
+    grouped = materialize(grouped.select("id", "n", "sketch", F.coalesce("component", "id").alias("group")), "groups")
+    met = met.join(grouped.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group")), "pivot").drop("pivot")
+    met = met.join(grouped, "id").withColumn("stray", F.col("group") != F.col("pivot_group")).drop("pivot_group")
     a, b = met.where("stray").alias("a"), met.alias("b")
-    apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.set.id") < F.col("b.set.id")))
-    pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & apart & may_link("a.set", "b.set"))
-    more = linked(pairs.select(F.col("a.set.id").alias("a"), F.col("b.set.id").alias("b"), F.expr("a.set.n + b.set.n").alias("both")))
+    apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.id") < F.col("b.id")))
+    alike = may_link(*map(F.col, ("a.n", "b.n", "a.sketch", "b.sketch")), SKETCH_BITS)
+    pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & apart & alike)
+    more = linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
     found = components(links.union(more)).withColumnRenamed("node", "first_id")
     classes_of = sets.select("one", "two", "n", F.col("id").alias("first_id")).join(found, "first_id", "left")
