@@ -33,11 +33,14 @@ from ordersight.sources.outputs import materialize
 
 COUNTER_BITS = 22
 BLOCKS = 64
+#: A bucket's class is how many of these times the mean its count exceeds.
+CLASS_LIMITS = (1.25, 1.5, 2, 3, 5, 10, 100)
 RANK_BITS = 60
 FRAGMENTS = 8
 FILTER_BITS = 23
-SKETCH_BITS = 128
+SKETCH_BITS = 256
 WIDE_SKETCH_BITS = 4096
+TURNS = 2
 
 
 def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -69,8 +72,7 @@ def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
     if not blocks:
         return np.zeros(1 << COUNTER_BITS, np.uint8)
     counts = np.concatenate([blocks[b] for b in range(BLOCKS)])
-    ratio = counts / max(8.0, 4 * counts.mean())
-    return np.clip(np.floor(np.log2(np.maximum(ratio, 0.5))) + 1, 0, 7).astype(np.uint8)
+    return np.searchsorted(CLASS_LIMITS, counts / max(4.0, counts.mean())).astype(np.uint8)
 
 
 def _ranks(texts: pa.Array, size: int, classes: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -194,20 +196,38 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
         return materialize(_links(pairs, materialize(_segments(docs, size, classes, ids), "segments"), percent), "links")
 
-    # Every set meets one other at each of its first n-grams.
+    def groups_of(links: DataFrame) -> DataFrame:
+        found = components(links).withColumnRenamed("node", "id")
+        return materialize(sets.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("group")), "groups")
+
+    # Every set meets one other, the pivot, at each of its first n-grams.
     ngrams = sets.select(F.explode("first").alias("ngram"), "id").repartition("ngram")
-    pivot = F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("pivot")
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), pivot).where("sets > 1")
+    drawn = lambda turn: F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id")).alias("pivot")
+    members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
+    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), drawn(0), *members).where("sets > 1")
+    # Where the very same sets meet at several n-grams, one of these will do.
+    shared = shared.groupBy("members1", "members2", "sets", "pivot").agg(F.min("ngram").alias("ngram"))
     met = materialize(ngrams.join(shared, "ngram").select("ngram", "id", F.col("pivot.id").alias("pivot")), "met")
     links = linked(met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-
-    # Those that the first did not link may still link with others that they met there.
-    found = components(links)
-    grouped = sets.select("id", "n", "sketch").join(found.withColumnRenamed("node", "id"), "id", "left")
-    grouped = materialize(grouped.select("id", "n", "sketch", F.coalesce("component", "id").alias("group")), "groups")
-    met = met.join(grouped.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group")), "pivot").drop("pivot")
-    met = met.join(grouped, "id").withColumn("stray", F.col("group") != F.col("pivot_group")).drop("pivot_group")
-    a, b = met.where("stray").alias("a"), met.alias("b")
+    groups = groups_of(links)
+
+    def placed() -> DataFrame:
+        """The sets at each n-gram with their groups; strays are not in the first pivot's."""
+        of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
+        rows = met.join(of_pivot, "pivot").drop("pivot").join(groups, "id")
+        return rows.select("ngram", "id", "group", (F.col("group") != F.col("pivot_group")).alias("stray"))
+
+    # Where strays are left, all meet one of these too.
+    for turn in range(1, TURNS):
+        rows = placed()
+        pivots = rows.where("stray").groupBy("ngram").agg(drawn(turn), F.min_by("group", F.xxhash64("id", F.lit(turn))).alias("pivot_group"))
+        pairs = rows.join(pivots, "ngram").where("group != pivot_group")
+        links = links.union(linked(pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))))
+        groups = groups_of(links)
+
+    # What is still apart is compared in full, strays with everyone that they met.
+    rows = placed().join(sets.select("id", "n", "sketch"), "id")
+    a, b = rows.where("stray").alias("a"), rows.alias("b")
     apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.id") < F.col("b.id")))
     alike = may_link(*map(F.col, ("a.n", "b.n", "a.sketch", "b.sketch")), SKETCH_BITS)
     pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & apart & alike)
