@@ -40,7 +40,7 @@ FRAGMENTS = 8
 FILTER_BITS = 23
 SKETCH_BITS = 256
 WIDE_SKETCH_BITS = 4096
-TURNS = 2
+TURNS = 1
 
 
 def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -189,9 +189,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
-        of = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}"))
-        pairs = pairs.distinct().join(of("a"), "a").join(of("b"), "b")
-        pairs = pairs.where(may_link(*map(F.col, ("n_a", "n_b", "wide_a", "wide_b")), WIDE_SKETCH_BITS))
+        pairs = pairs.distinct()
+        for sketch, bits in (("sketch", SKETCH_BITS), ("wide", WIDE_SKETCH_BITS)):  # few get as far as the second
+            of = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col(sketch).alias(f"sketch_{x}"))
+            pairs = pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b")
+            pairs = pairs.where(may_link(*map(F.col, ("n_a", "n_b", "sketch_a", "sketch_b")), bits))
         pairs = materialize(pairs.select("a", "b", F.expr("n_a + n_b").alias("both")), "pairs")
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
         return materialize(_links(pairs, materialize(_segments(docs, size, classes, ids), "segments"), percent), "links")
