@@ -8,6 +8,8 @@ from ordersight.functions.numeric import (
     percent,
     power_constants,
     round_half_away,
+    rounded_percent,
+    rounded_ratio,
 )
 from ordersight.functions.dates import calendar_days, month_offset, month_start
 
@@ -22,4 +24,6 @@ __all__ = [
     "percent",
     "power_constants",
     "round_half_away",
+    "rounded_percent",
+    "rounded_ratio",
 ]

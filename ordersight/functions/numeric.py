@@ -48,6 +48,28 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(F.lit(100.0) * p.cast("double"), w.cast("double"))
 
 
+def rounded_ratio(part: Column, whole: Column, digits: int, times: int = 1) -> Column:
+    """``times * part / whole`` rounded half away from zero to ``digits`` decimals.
+
+    Both sides are counts or money. They are compared in whole cents, so a value exactly
+    half-way is seen as such; a quotient of doubles may fall just short of it. NULL when
+    ``whole`` is 0 or either side is NULL.
+    """
+    cents = lambda c: (c.cast("decimal(22,2)") * 100).cast("decimal(24,0)")
+    over = F.abs(cents(part)) * F.lit(2 * times * 10**digits).cast("decimal(10,0)")
+    under = F.nullif(F.abs(cents(whole)), F.lit(0).cast("decimal(24,0)"))
+    steps = F.call_function("div", over + under, under * F.lit(2).cast("decimal(1,0)"))
+    sign = F.signum(part.cast("double")) * F.signum(whole.cast("double"))
+    return sign * steps / F.lit(float(10**digits)) + F.lit(0.0)
+
+
+def rounded_percent(part: Column | str, whole: Column | str, digits: int) -> Column:
+    """100 * part / whole, rounded as in :func:`rounded_ratio`."""
+    p = F.col(part) if isinstance(part, str) else part
+    w = F.col(whole) if isinstance(whole, str) else whole
+    return rounded_ratio(p, w, digits, times=100)
+
+
 _TERMS = 60
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 

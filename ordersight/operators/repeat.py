@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.dates import calendar_days
-from ordersight.functions.numeric import percent, round_half_away
+from ordersight.functions.numeric import percent, rounded_percent
 
 
 def repeat_flags(spine: DataFrame, horizon_days: int = 90, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def repeat_rate(flags: DataFrame, arm: str = "first_payment_type", by: Sequence[
         arm,
         "customers",
         "repeaters_90d",
-        round_half_away(percent("repeaters_90d", "customers"), 2).alias("repeat_rate_pct"),
+        rounded_percent("repeaters_90d", "customers", 2).alias("repeat_rate_pct"),
     )
 
 

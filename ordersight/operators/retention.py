@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.dates import month_offset
-from ordersight.functions.numeric import money, money_double, percent, round_half_away
+from ordersight.functions.numeric import money, money_double, round_half_away, rounded_percent, rounded_ratio
 
 
 def cohort_activity(spine: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +52,7 @@ def cohort_retention(spine: DataFrame, max_offset: int = 6, by: Sequence[str] =
         size.cast("long").alias("cohort_size"),
         "month_offset",
         F.col("active").cast("long").alias("active"),
-        round_half_away(percent("active", size), 2).alias("retention_pct"),
+        rounded_percent("active", size, 2).alias("retention_pct"),
     )
 
 
@@ -83,7 +83,8 @@ def retention_curve(
 
     Missing cells are skipped rather than counted as 0, so months a young cohort has not
     reached yet do not pull the mean down, but true zero cells are skipped too. The
-    percentages are averaged as decimals so the result does not depend on row order.
+    percentages are summed as decimals so the result does not depend on row order, and the
+    mean itself is not rounded.
     One global aggregate yields one row even on empty input; it is then unpivoted. With
     segments (``by``, taken from a segmented retention) there is one curve per segment
     that has any cell.
@@ -92,7 +93,7 @@ def retention_curve(
     aggs = [F.count_distinct("cohort_month").alias("n_cohorts")]
     for k in offsets:
         pct = F.when(F.col("month_offset") == k, F.col("retention_pct").cast("decimal(10,2)"))
-        aggs.append(F.avg(pct).cast("double").alias(f"m{k}"))
+        aggs.append(F.try_divide(F.sum(pct).cast("double"), F.count(pct).cast("double")).alias(f"m{k}"))
     one = q.groupBy(*by).agg(*aggs) if by else q.agg(*aggs)
     stacked = F.stack(
         F.lit(len(offsets)), *[x for k in offsets for x in (F.lit(int(k)).cast("long"), F.col(f"m{k}"))]
@@ -121,7 +122,7 @@ def cohort_revenue(spine: DataFrame, max_offset: int = 6) -> DataFrame:
         size.cast("long").alias("cohort_size"),
         F.col("orders").cast("long").alias("orders"),
         round_half_away(rev, 2).alias("revenue"),
-        round_half_away(F.try_divide(rev, size.cast("double")), 2).alias("revenue_per_person"),
+        rounded_ratio(F.coalesce("_rev", F.lit(0)), size, 2).alias("revenue_per_person"),
     )
 
 
@@ -135,7 +136,7 @@ def repeat_rate_by_cohort(flags: DataFrame) -> DataFrame:
         "cohort_month",
         "customers",
         "repeaters_90d",
-        round_half_away(percent("repeaters_90d", "customers"), 2).alias("repeat_rate_pct"),
+        rounded_percent("repeaters_90d", "customers", 2).alias("repeat_rate_pct"),
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.functions.numeric import money, money_double, percent, round_half_away
+from ordersight.functions.numeric import money, money_double, round_half_away, rounded_percent, rounded_ratio
 from ordersight.operators.spine import distinct_rows
 
 
@@ -32,7 +32,7 @@ def monthly_revenue(spine: DataFrame, by: Sequence[str] = (), min_base_orders: i
     w = Window.partitionBy(*by).orderBy("order_month")
     prev_rev = F.lag("_rev").over(w)
     prev_orders = F.lag("orders").over(w)
-    growth = F.lit(100.0) * (F.try_divide(F.col("_rev").cast("double"), F.nullif(prev_rev, F.lit(0)).cast("double")) - 1.0)
+    growth = rounded_percent(F.col("_rev") - prev_rev, prev_rev, 1)
     if min_base_orders is not None:
         growth = F.when(prev_orders >= min_base_orders, growth)
     return m.select(
@@ -43,7 +43,7 @@ def monthly_revenue(spine: DataFrame, by: Sequence[str] = (), min_base_orders: i
         round_half_away(money_double(F.sum("_rev").over(w.rowsBetween(Window.unboundedPreceding, 0))), 2).alias(
             "revenue_running_total"
         ),
-        round_half_away(growth, 1).alias("mom_growth_pct"),
+        growth.alias("mom_growth_pct"),
     )
 
 
@@ -59,7 +59,7 @@ def repeat_gap(spine_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     return gaps.groupBy(*by, "order_seq").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        round_half_away(F.avg("gap"), 1).alias("avg_days_since_prev"),
+        rounded_ratio(F.sum("gap"), F.count("gap"), 1).alias("avg_days_since_prev"),
         round_half_away(F.median("gap"), 1).alias("median_days_since_prev"),
     )
 
@@ -86,8 +86,8 @@ def rank_with_shares(
         F.rank().over(w).cast("int").alias(rank_name),
         *[c for c in totals.columns if c != value],
         round_half_away(money_double(value), 2).alias(value),
-        round_half_away(percent(F.col(value), grand), 1).alias(pct_name),
-        round_half_away(percent(F.sum(value).over(w), grand), 1).alias(cum_name),
+        rounded_percent(F.col(value), grand, 1).alias(pct_name),
+        rounded_percent(F.sum(value).over(w), grand, 1).alias(cum_name),
     )
 
 
@@ -112,7 +112,7 @@ def daily_orders_ma(spine: DataFrame, window: int = 7, limit: int | None = 30) -
     if limit is not None:
         daily = daily.orderBy("day").limit(limit)
     w = Window.orderBy("day").rowsBetween(-(window - 1), 0)
-    return daily.select("day", "orders", round_half_away(F.avg("orders").over(w), 1).alias("orders_7d_ma"))
+    return daily.select("day", "orders", rounded_ratio(F.sum("orders").over(w), F.count("orders").over(w), 1).alias("orders_7d_ma"))
 
 
 def new_vs_returning_monthly(spine: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Every report as a function of (spark, tables folder).
 
 Each function reads the order tables it needs from ``base_dir`` (Parquet files named
-after the tables), builds the plan and returns the DataFrame without running it. The
-batch jobs in :mod:`ordersight.plans.jobs` reuse one materialised spine instead.
+after the tables) and returns a DataFrame. Reports on people's order history store the
+numbered orders first, under the checkpoint folder; the others only build a plan. The batch jobs in :mod:`ordersight.plans.jobs` reuse one materialised spine instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersight.functions.dates import month_start
 from ordersight.operators import experiments as ex
 from ordersight.operators import propensity as pr
 from ordersight.operators import quality as qa
@@ -42,6 +43,11 @@ def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return sp.enrich_orders(orders, customers, payments)
 
 
+def orders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept orders with their month, for reports that look at no one's earlier orders."""
+    return enrich_orders(spark, base_dir).withColumn("order_month", month_start("ts"))
+
+
 def order_spine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched orders with order number, first order, cohort and first payment type."""
     return spine_days(spark, base_dir).select(*sp.SPINE_COLUMNS)
@@ -207,17 +213,17 @@ def time_to_second_order_survival(spark: SparkSession, base_dir: str) -> DataFra
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, revenue, running total and growth per month."""
-    return rv.monthly_revenue(spine_days(spark, base_dir))
+    return rv.monthly_revenue(orders_by_month(spark, base_dir))
 
 
 def monthly_revenue_min_base(spark: SparkSession, base_dir: str, min_base_orders: int = 500) -> DataFrame:
     """Monthly revenue with growth blanked after months below ``min_base_orders`` orders."""
-    return rv.monthly_revenue(spine_days(spark, base_dir), min_base_orders=min_base_orders)
+    return rv.monthly_revenue(orders_by_month(spark, base_dir), min_base_orders=min_base_orders)
 
 
 def monthly_revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue per order state."""
-    return rv.monthly_revenue(spine_days(spark, base_dir), by=("state",))
+    return rv.monthly_revenue(orders_by_month(spark, base_dir), by=("state",))
 
 
 def repeat_gap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,17 +233,17 @@ def repeat_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_revenue_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """States ranked by revenue."""
-    return rv.revenue_leaderboard(spine_days(spark, base_dir), "state")
+    return rv.revenue_leaderboard(orders_by_month(spark, base_dir), "state")
 
 
 def payment_type_revenue_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Primary payment types ranked by revenue."""
-    return rv.revenue_leaderboard(spine_days(spark, base_dir), "payment_type")
+    return rv.revenue_leaderboard(orders_by_month(spark, base_dir), "payment_type")
 
 
 def daily_orders_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest 30 order days with the seven-listed-day mean."""
-    return rv.daily_orders_ma(spine_days(spark, base_dir))
+    return rv.daily_orders_ma(orders_by_month(spark, base_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +296,7 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_monthly_active_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketched distinct people ordering per month."""
-    return sk.approx_monthly_active_people(spine_days(spark, base_dir))
+    return sk.approx_monthly_active_people(orders_by_month(spark, base_dir))
 
 
 def approx_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ import os
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions.dates import month_offset, month_start
-from ordersight.functions.numeric import percent, round_half_away
+from ordersight.functions.numeric import rounded_percent
 from ordersight.operators.spine import kept_orders
 from ordersight.sources.outputs import list_names, touch
 from ordersight.sources.tables import read_order_table
@@ -81,7 +81,7 @@ def cells_to_report(cells: DataFrame) -> DataFrame:
         F.col("cohort_size").cast("long").alias("cohort_size"),
         F.col("month_offset").cast("long").alias("month_offset"),
         F.col("active").cast("long").alias("active"),
-        round_half_away(percent("active", "cohort_size"), 2).alias("retention_pct"),
+        rounded_percent("active", "cohort_size", 2).alias("retention_pct"),
     )
 
 
@@ -94,6 +94,12 @@ def current_report(spark: SparkSession, state_dir: str) -> DataFrame:
     return cells_to_report(spark.read.schema(_CELLS).parquet(_part(state_dir, "cells", run, attempt)))
 
 
+def _zone_free(time: datetime) -> Column:
+    """The same clock time in any session: a datetime literal would shift with the zones of
+    the operating system and the session."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def refresh_cohort_retention(
     spark: SparkSession,
     tables_dir: str,
@@ -111,10 +117,12 @@ def refresh_cohort_retention(
     customers = read_order_table(spark, tables_dir, "customers")
     new_rows = orders
     if last is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") > F.lit(last).cast("timestamp_ntz"))
+        new_rows = new_rows.filter(F.col("loaded_at") > _zone_free(last))
     if until is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz"))
+        new_rows = new_rows.filter(F.col("loaded_at") <= _zone_free(until))
     processed_to = new_rows.agg(F.max("loaded_at")).first()[0]
+    if processed_to is None and last is None and until is None and not orders.isEmpty():
+        raise ValueError("shop_orders has no load times (loaded_at)")
     if processed_to is None:
         return current_report(spark, state_dir)
 

@@ -1,8 +1,9 @@
 """Session settings sized to the input.
 
 At scale the defaults are wrong in both directions: 200 shuffle partitions is far too
-few for terabytes, and a fixed large number wastes tasks on small inputs. These settings
-start from about two shuffle partitions per target partition size of input and let
+few for terabytes, and a fixed large number wastes tasks on small inputs. Reports shuffle a
+few narrow columns, so these settings give each partition its target size of that share of
+the input, with an upper bound that the driver can keep track of, and let
 adaptive execution coalesce small partitions, split skewed ones in joins, and pick
 broadcast joins from runtime sizes.
 """
@@ -14,6 +15,7 @@ import math
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
+MOST_PARTITIONS = 50_000
 
 
 def input_bytes(spark: SparkSession, *paths: str) -> int:
@@ -29,9 +31,9 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
     return total
 
 
-def scale_settings(total_input_bytes: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
+def scale_settings(total_input_bytes: int, target_partition_bytes: int = 256 * MIB, shuffled_share: float = 0.1) -> dict[str, str]:
     """SQL settings for a job reading ``total_input_bytes`` of Parquet."""
-    partitions = max(200, math.ceil(2 * total_input_bytes / target_partition_bytes))
+    partitions = min(MOST_PARTITIONS, max(200, math.ceil(shuffled_share * total_input_bytes / target_partition_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -2,12 +2,11 @@
 
 The order stream is ``shop_orders`` rows arriving roughly in ``loaded_at`` order, with
 copies of a row possibly re-sent in later batches and rows loaded up to 120 days after
-purchase. Copies are identical, including ``loaded_at``, so de-duplication keyed on
-order_id with a short watermark on ``loaded_at`` drops them while keeping only a
-bounded amount of state; purchase-time lateness does not matter to it.
+purchase. Copies are dropped by order_id, with no watermark: files may land in any order
+without losing a row. Keep that state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``) when there are many orders.
 
-Per-day counts are kept in Spark's state store under a purchase-time watermark longer
-than the 120-day lateness bound. Monthly revenue needs each order's payments, so it is
+Per-day counts are kept in Spark's state store. Monthly revenue needs each order's payments, so it is
 computed per micro-batch from the batch's orders and their payment rows only, committed
 through :mod:`ordersight.streaming.commits` and summed on read. Per-person repeat state
 is kept with ``applyInPandasWithState``. A restart resumes from the checkpoint and a
@@ -31,7 +30,6 @@ from ordersight.sources.tables import ORDER_TABLES, ddl_schema
 from ordersight.streaming.commits import commit_batch, compact, read_committed
 
 ORDER_COLUMNS = [c for c, _ in ORDER_TABLES["shop_orders"]]
-COPY_WATERMARK = "1 day"
 
 
 def read_order_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,19 +40,13 @@ def read_order_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return reader.parquet(landing_dir).select(*ORDER_COLUMNS)
 
 
-def drop_resent_copies(orders: DataFrame, watermark: str = COPY_WATERMARK) -> DataFrame:
-    """One row per order_id: re-sent copies carry the same ``loaded_at``, so state for an
-    order id is kept only until the watermark passes its load time.
+def drop_resent_copies(orders: DataFrame) -> DataFrame:
+    """One row per order_id, whatever the order in which files land.
 
-    Watermarks need a zoned timestamp, so a zoned copy of the zone-free load time serves
-    as event time; it only orders rows and is dropped afterwards.
+    Every order id seen stays in the state store. A watermark would bound that state, but
+    it would also drop, without an error, all new orders of a file that lands late.
     """
-    return (
-        orders.withColumn("_load_event_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_load_event_time", watermark)
-        .dropDuplicatesWithinWatermark(["order_id"])
-        .drop("_load_event_time")
-    )
+    return orders.dropDuplicates(["order_id"])
 
 
 def ingest_orders(orders: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -83,24 +75,18 @@ def _kept_batch(batch: DataFrame, customers: DataFrame) -> DataFrame:
     return kept.join(cust, "customer_id", "inner")
 
 
-LATE_WATERMARK = "121 days"
-
-
 def daily_orders_stream(
     orders: DataFrame,
     customers: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    late_watermark: str = LATE_WATERMARK,
 ) -> StreamingQuery:
     """Keep a running count of kept orders per purchase day.
 
-    The count per day lives in Spark's state store. A watermark on purchase time one day
-    longer than the latest possible arrival (rows come at most 120 days after purchase)
-    keeps a day's state open for every late row and then lets it go, and the same
-    watermark bounds the state that drops re-sent copies. Each micro-batch commits the
-    days it changed; a day's current count is its latest committed value.
+    The counts live in Spark's state store, one per calendar day, and stay open for late
+    rows of any day. Each micro-batch commits the days it changed; a day's current count is
+    its latest committed value.
     """
     ids = customers.select("customer_id").distinct()
     kept = orders.filter(
@@ -109,9 +95,7 @@ def daily_orders_stream(
         & F.col("order_purchase_timestamp").isNotNull()
     ).join(ids, "customer_id", "left_semi")
     counts = (
-        kept.withColumn("_purchase_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-        .withWatermark("_purchase_event_time", late_watermark)
-        .dropDuplicatesWithinWatermark(["order_id"])
+        drop_resent_copies(kept)
         .groupBy(F.to_date("order_purchase_timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )

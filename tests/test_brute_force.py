@@ -7,8 +7,6 @@ import pandas as pd
 import pytest
 
 from ordersight.plans import from_tables as ft
-from tests.helpers import duckdb_frame
-from ordersight.operators import reference_sql as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -52,7 +50,7 @@ def test_data_quality_counts(spark, base):
 
 
 def test_arm_mix_shares(spark, base):
-    rates = duckdb_frame(R.REPEAT_RATE_BY_PAYMENT_SQL, base)
+    rates = ft.repeat_rate_by_payment(spark, base).toPandas()
     total = rates["customers"].sum()
     got = {r.first_payment_type: r for r in ft.arm_mix(spark, base).collect()}
     assert math.isclose(sum(r.share_pct for r in got.values()), 100.0, rel_tol=1e-12)
@@ -73,7 +71,7 @@ def test_interval_overlap_matches_pairs(spark, base):
 
 
 def test_retention_matrix_is_pivot(spark, base):
-    long = duckdb_frame(R.COHORT_RETENTION_SQL, base)
+    long = ft.cohort_retention(spark, base).toPandas()
     wide = long.pivot_table(index=["cohort_month", "cohort_size"], columns="month_offset", values="retention_pct")
     got = {r.cohort_month: r for r in ft.retention_matrix(spark, base).collect()}
     assert len(got) == len(wide)
