@@ -111,4 +111,4 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 * 1024 * 1024)
     big = scale_settings(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == 2 * 100 * 1024**4 // (256 * 1024 * 1024)
+    assert int(big["spark.sql.shuffle.partitions"]) == 40_960  # as many as a driver can keep track of
