@@ -30,9 +30,9 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 NEVER = 1 << 60
-SLICE_CHARS = 4_000_000
-KNOWN_WORDS = 600_000
-KNOWN_PAIRS = 400_000
+SLICE_CHARS = 1_000_000
+KNOWN_WORDS = 300_000
+KNOWN_PAIRS = 250_000
 #: Contractions, runs of letters, single digits, and runs of anything else but white space.
 PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
