@@ -61,6 +61,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token sequence of every document."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Documents are long: with fewer at a time, Python workers and Arrow need less memory.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return docs.select("doc_id", "lang", "source", bpe.encode(spark, F.col("text"), file).alias("tokens"))
 
 
