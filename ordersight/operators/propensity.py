@@ -30,12 +30,11 @@ MISSING_LABEL = "\u0000missing"
 def first_order_features(spine: DataFrame, horizon_days: int = 90, origin: str = "2022-01-01") -> DataFrame:
     """One row per person: label and first-order facts used as model inputs."""
     within = (F.col("order_seq") >= 2) & calendar_days("first_ts", "ts").between(0, horizon_days)
-    first = F.col("order_seq") == 1
     people = spine.groupBy("person").agg(
         F.max(F.when(within, 1).otherwise(0)).cast("int").alias("repeat_90d"),
         F.any_value("first_payment_type").alias("first_payment_type"),
         F.any_value("first_state").alias("first_state"),
-        F.max(F.when(first, F.col("paid"))).alias("first_paid"),
+        F.any_value("first_paid").alias("first_paid"),
         F.any_value("cohort_month").alias("cohort_month"),
     )
     return people.select(

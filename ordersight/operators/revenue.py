@@ -118,17 +118,16 @@ def daily_orders_ma(spine: DataFrame, window: int = 7, limit: int | None = 30) -
 def new_vs_returning_monthly(spine: DataFrame) -> DataFrame:
     """Per purchase month: first orders, repeat orders, distinct returning people and the
     revenue of each group (2 decimals, 0.0 when the group has no paid order)."""
-    first = F.col("order_seq") == 1
+    first = F.col("order_seq") == F.col("orders")  # of a person's days, the first
+    zero = F.lit(0).cast("decimal(18,2)")
+    of_first = F.when(first, F.coalesce(money("first_paid"), zero)).otherwise(zero)
+    amount = lambda c: round_half_away(money_double(F.sum(c)), 2)
     return spine.groupBy("order_month").agg(
         F.count(F.when(first, 1)).alias("first_orders"),
-        F.count(F.when(~first, 1)).alias("repeat_orders"),
-        F.count_distinct(F.when(~first, F.col("person"))).alias("returning_people"),
-        round_half_away(F.coalesce(money_double(F.sum(F.when(first, money("paid")))), F.lit(0.0)), 2).alias(
-            "revenue_first"
-        ),
-        round_half_away(F.coalesce(money_double(F.sum(F.when(~first, money("paid")))), F.lit(0.0)), 2).alias(
-            "revenue_repeat"
-        ),
+        (F.sum("orders") - F.count(F.when(first, 1))).alias("repeat_orders"),
+        F.count_distinct(F.when(F.col("order_seq") >= 2, F.col("person"))).alias("returning_people"),
+        amount(of_first).alias("revenue_first"),
+        amount(F.coalesce(money("paid"), zero) - of_first).alias("revenue_repeat"),
     )
 
 
@@ -185,3 +184,17 @@ def order_line_summary(kept: DataFrame, items: DataFrame) -> DataFrame:
         "goods_value",
         "freight",
     )
+
+
+def seller_revenue_leaderboard(kept: DataFrame, items: DataFrame) -> DataFrame:
+    """Sellers ranked by goods value sold in kept orders, with shares. An order with several
+    sellers counts once for each."""
+    lines = items.select(
+        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
+    ).join(kept.select("order_id"), "order_id", "left_semi")
+    totals = distinct_rows(lines).groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum(money("price")).alias("goods_value")
+    )
+    return rank_with_shares(totals, "goods_value", "rank", "pct_of_total", "cumulative_pct").select(
+        "rank", "seller_id", "orders", "goods_value", "pct_of_total", "cumulative_pct"
+    )

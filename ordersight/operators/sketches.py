@@ -26,9 +26,8 @@ def approx_monthly_active_people(spine: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 def approx_cohort_sizes(spine: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated new persons per cohort month: a distinct-count sketch over the persons
-    whose first order falls in the month."""
-    firsts = spine.filter(F.col("order_seq") == 1)
-    return firsts.groupBy("cohort_month").agg(
+    whose first order falls in the month, however often they ordered."""
+    return spine.groupBy("cohort_month").agg(
         F.greatest(F.approx_count_distinct("person", rsd), F.lit(1)).cast("long").alias("size_estimate")
     )
 

@@ -1,7 +1,8 @@
 """Order spine: one row per kept order with its place in the person's history.
 
-Every report reads the spine, so its plan matters most. Numbering a person's orders with
-a single window partitioned by person would put all of one heavy buyer's orders into one
+Most reports only need to know a person's first order and whether others followed; they
+read :func:`history_by_day`. Reports by order number read the spine. Numbering a person's
+orders with a single window partitioned by person would put all of one heavy buyer's orders into one
 task, however many orders they have. Instead:
 
 * the orders are range-partitioned on the full sort key (person, ts, order_id), so the
@@ -127,8 +128,9 @@ def enrich_orders(
 
 
 def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int | None = None) -> DataFrame:
-    """The order spine plus two helper columns: ``day`` (purchase date) and
-    ``prev_order_day`` (purchase date of the person's previous order, NULL for the first).
+    """The order spine plus helper columns: ``day`` (purchase date), ``prev_order_day``
+    (purchase date of the person's previous order, NULL for the first), and those that
+    reports share with :func:`history_by_day`.
 
     ``slices`` is the number of range partitions (default: the session's shuffle
     partitions). With ``materialize`` the numbered rows are written once as Parquet into
@@ -150,7 +152,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         F.lag("day").over(ordered).alias("_prev_day"),
         F.count(F.lit(1)).over(group).alias("_n"),
         F.max("day").over(group).alias("_last_day"),
-        F.first(F.struct("ts", "payment_type", "state")).over(
+        F.first(F.struct("ts", "order_id", "payment_type", "state", "paid")).over(
             ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ).alias("_first"),
     )
@@ -195,11 +197,47 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         month_start(first.getField("ts")).alias("cohort_month"),
         first.getField("payment_type").alias("first_payment_type"),
         first.getField("state").alias("first_state"),
+        first.getField("order_id").alias("first_order_id"),
+        first.getField("paid").alias("first_paid"),
+        F.lit(1).cast("long").alias("orders"),
         "day",
         F.when(F.col("_pos") > 1, F.col("_prev_day")).otherwise(F.col("_slice_prev_day")).alias("prev_order_day"),
     )
 
 
+def history_by_day(enriched: DataFrame) -> DataFrame:
+    """One row per person and purchase day, with the facts of the person's first order.
+
+    ``orders`` and ``paid`` sum up the day, ``ts`` is its latest purchase time and
+    ``order_seq`` the number of the day's last order. Orders collapse before they are
+    shuffled, so the window per person runs over days, however many orders someone places.
+    """
+    first = F.struct("ts", "order_id", "payment_type", "state", "paid")
+    days = enriched.groupBy("person", F.to_date("ts").alias("day")).agg(
+        F.min(first).alias("_first"),
+        F.max("ts").alias("ts"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(money("paid")).alias("paid"),
+    )
+    upto = Window.partitionBy("person").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumns({"order_seq": F.sum("orders").over(upto), "_first": F.first("_first").over(upto)})
+    return days.select(
+        "person",
+        "day",
+        "ts",
+        "orders",
+        "paid",
+        "order_seq",
+        month_start("ts").alias("order_month"),
+        F.col("_first.ts").alias("first_ts"),
+        month_start(F.col("_first.ts")).alias("cohort_month"),
+        F.col("_first.payment_type").alias("first_payment_type"),
+        F.col("_first.state").alias("first_state"),
+        F.col("_first.order_id").alias("first_order_id"),
+        F.col("_first.paid").alias("first_paid"),
+    )
+
+
 def order_spine(enriched: DataFrame) -> DataFrame:
     """Enriched orders with order_month, order_seq (1-based, by ts then order_id as text),
     first_ts, cohort_month, first_payment_type and first_state.

@@ -1,8 +1,9 @@
 """Every report as a function of (spark, tables folder).
 
 Each function reads the order tables it needs from ``base_dir`` (Parquet files named
-after the tables) and returns a DataFrame. Reports on people's order history store the
-numbered orders first, under the checkpoint folder; the others only build a plan. The batch jobs in :mod:`ordersight.plans.jobs` reuse one materialised spine instead.
+after the tables) and returns a DataFrame. Reports by order number store the numbered orders
+first, under the checkpoint folder; the others only build a plan. The batch jobs in
+:mod:`ordersight.plans.jobs` compute several reports from one stored spine.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ordersight.operators import quality as qa
 from ordersight.operators import repeat as rp
 from ordersight.operators import retention as rt
 from ordersight.operators import revenue as rv
+from ordersight.operators import segments as sg
 from ordersight.operators import sketches as sk
 from ordersight.operators import spine as sp
 from ordersight.sources.tables import read_order_table
@@ -48,6 +50,15 @@ def orders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_orders(spark, base_dir).withColumn("order_month", month_start("ts"))
 
 
+def history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People's orders by day with the facts of their first order."""
+    return sp.history_by_day(enrich_orders(spark, base_dir))
+
+
+def _history_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sg.with_first_category(history(spark, base_dir), *_tables(spark, base_dir, "order_items", "products"))
+
+
 def order_spine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched orders with order number, first order, cohort and first payment type."""
     return spine_days(spark, base_dir).select(*sp.SPINE_COLUMNS)
@@ -55,17 +66,17 @@ def order_spine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person: 90-day repeat flag and first payment type."""
-    return rp.repeat_flags(spine_days(spark, base_dir)).select("person", "first_payment_type", "repeat_90d")
+    return rp.repeat_flags(history(spark, base_dir)).select("person", "first_payment_type", "repeat_90d")
 
 
 def repeat_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     """People, repeaters and repeat rate per first payment type."""
-    return rp.repeat_rate(rp.repeat_flags(spine_days(spark, base_dir)))
+    return rp.repeat_rate(rp.repeat_flags(history(spark, base_dir)))
 
 
 def repeat_rate_by_first_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """People, repeaters and repeat rate per state of the first order."""
-    flags = rp.repeat_flags(spine_days(spark, base_dir), keep=("first_state",))
+    flags = rp.repeat_flags(history(spark, base_dir), keep=("first_state",))
     return rp.repeat_rate(flags, arm="first_state")
 
 
@@ -136,7 +147,7 @@ def test_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def experiment_readout_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The readout for every state of the first order, in one job."""
-    flags = rp.repeat_flags(spine_days(spark, base_dir), keep=("first_state",))
+    flags = rp.repeat_flags(history(spark, base_dir), keep=("first_state",))
     rates = rp.repeat_rate(flags, by=("first_state",))
     out = ex.readout_from_rates(rates, by=("first_state",))
     return out.select(
@@ -167,7 +178,7 @@ def ship_decision(spark: SparkSession, base_dir: str, guardrail: bool = True) ->
 
 def cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (person, cohort month, months since cohort)."""
-    return rt.cohort_activity(spine_days(spark, base_dir))
+    return rt.cohort_activity(history(spark, base_dir))
 
 
 def cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +188,7 @@ def cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active people and percent of cohort for offsets 0 to 6."""
-    return rt.cohort_retention(spine_days(spark, base_dir))
+    return rt.cohort_retention(history(spark, base_dir))
 
 
 def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,23 +203,23 @@ def retention_curve(spark: SparkSession, base_dir: str, min_cohort_size: int = 5
 
 def retention_by_first_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohort retention per state of the first order."""
-    return rt.cohort_retention(spine_days(spark, base_dir), by=("first_state",))
+    return rt.cohort_retention(history(spark, base_dir), by=("first_state",))
 
 
 def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per cohort and offset, total and per member."""
-    return rt.cohort_revenue(spine_days(spark, base_dir))
+    return rt.cohort_revenue(history(spark, base_dir))
 
 
 def repeat_rate_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """90-day repeat rate per cohort month."""
-    flags = rp.repeat_flags(spine_days(spark, base_dir), keep=("cohort_month",))
+    flags = rp.repeat_flags(history(spark, base_dir), keep=("cohort_month",))
     return rt.repeat_rate_by_cohort(flags)
 
 
 def time_to_second_order_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kaplan-Meier curve of days to the second order."""
-    return rt.time_to_second_order(spine_days(spark, base_dir))
+    return rt.time_to_second_order(history(spark, base_dir))
 
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,7 +259,7 @@ def daily_orders_moving_average(spark: SparkSession, base_dir: str) -> DataFrame
 
 def new_vs_returning_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, first and repeat orders and revenue."""
-    return rv.new_vs_returning_monthly(spine_days(spark, base_dir))
+    return rv.new_vs_returning_monthly(history(spark, base_dir))
 
 
 def category_sales_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,7 +302,7 @@ def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per person with lifetime orders, revenue and first-order facts."""
-    return qa.customer_lifetime_summary(spine_days(spark, base_dir))
+    return qa.customer_lifetime_summary(history(spark, base_dir))
 
 
 def approx_monthly_active_people(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,7 +312,7 @@ def approx_monthly_active_people(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketched new people per cohort month."""
-    return sk.approx_cohort_sizes(spine_days(spark, base_dir))
+    return sk.approx_cohort_sizes(history(spark, base_dir))
 
 
 def approx_repeat_gap_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,12 +322,12 @@ def approx_repeat_gap_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def repeat_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted chance of a 90-day repeat per person from first-order facts."""
-    return pr.repeat_propensity_scores(spine_days(spark, base_dir)).select("person", "repeat_90d", "score")
+    return pr.repeat_propensity_scores(history(spark, base_dir)).select("person", "repeat_90d", "score")
 
 
 def propensity_matched_repeat_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Card versus bank-slip repeat-rate difference after matching on propensity."""
-    return pr.propensity_matched_repeat_effect(pr.treatment_propensity_scores(spine_days(spark, base_dir)))
+    return pr.propensity_matched_repeat_effect(pr.treatment_propensity_scores(history(spark, base_dir)))
 
 
 def approval_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,3 +340,41 @@ def installments_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment rows, orders and value by payment type and instalments."""
     (payments,) = _tables(spark, base_dir, "order_payments")
     return qa.installments_mix(payments)
+
+
+def retention_by_first_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort retention per main product category of the first order."""
+    return rt.cohort_retention(_history_by_category(spark, base_dir), by=("first_category",))
+
+
+def retention_by_first_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort retention per quartile of the amount paid for the first order."""
+    segments = ("value_quartile", "value_from", "value_to")
+    return rt.cohort_retention(sg.with_value_quartile(history(spark, base_dir)), by=segments)
+
+
+def retention_curve_by_first_state(spark: SparkSession, base_dir: str, min_cohort_size: int = 500) -> DataFrame:
+    """Mean retention by offset within each state of the first order."""
+    cells = retention_by_first_state(spark, base_dir)
+    return rt.retention_curve(cells, min_cohort_size=min_cohort_size, by=("first_state",))
+
+
+def repeat_segment_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States, categories and order-value quartiles whose repeat rate differs from the rest."""
+    return sg.repeat_segment_screen(sg.with_value_quartile(_history_by_category(spark, base_dir)))
+
+
+def second_order_logrank_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether card-first and bank-slip-first people return equally fast."""
+    return rt.second_order_logrank(history(spark, base_dir))
+
+
+def daily_orders_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order day with the seven-listed-day mean."""
+    return rv.daily_orders_ma(orders_by_month(spark, base_dir), limit=None)
+
+
+def seller_revenue_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers ranked by goods value in kept orders."""
+    orders, customers, items = _tables(spark, base_dir, "shop_orders", "customers", "order_items")
+    return rv.seller_revenue_leaderboard(sp.kept_orders(orders, customers), items)

@@ -41,15 +41,13 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) ->
     return spark.createDataFrame(rows, f"{name_col} string, rows bigint")
 
 
-def _materialise_spine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Build the spine once, write it, and read it back so every report starts from the
-    stored rows instead of recomputing the joins and windows (and survives lost
-    executors without replaying them)."""
+def _stored_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spine over numbered orders that are stored once, so every report starts from
+    these rows instead of recomputing the joins and windows."""
     orders, customers, payments = (
         read_order_table(spark, tables_dir, n) for n in ("shop_orders", "customers", "order_payments")
     )
-    publish(sp.spine_from_tables(orders, customers, payments), out_dir, "_spine")
-    return read_published(spark, out_dir, "_spine")
+    return sp.spine_from_tables(orders, customers, payments)
 
 
 def build_reports(spine: DataFrame) -> dict[str, DataFrame]:
@@ -70,7 +68,7 @@ def build_reports(spine: DataFrame) -> dict[str, DataFrame]:
 def order_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven reports as headed CSV files in key order; returns (report_name, rows)."""
     out_dir = out_dir or shared_work_dir(spark, "reports")
-    spine = _materialise_spine(spark, tables_dir, out_dir)
+    spine = _stored_spine(spark, tables_dir)
     rows = []
     for name, report in build_reports(spine).items():
         keys = [F.desc(k[1:]) if k.startswith("-") else F.col(k) for k in REPORT_ORDER[name]]
