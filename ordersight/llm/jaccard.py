@@ -20,9 +20,9 @@ They decide the order and so the speed, never which documents are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,6 @@ FRAGMENTS = 8
 FILTER_BITS = 23
 SKETCH_BITS = 256
 WIDE_SKETCH_BITS = 4096
-TURNS = 1
 
 
 def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -96,7 +95,8 @@ def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
 
 
 def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) -> DataFrame:
-    """Per document the size of its set, two hashes of it, its first n-grams and two sketches.
+    """Per document the size of its set, two hashes of it, how common its n-grams are, the
+    first of them and two sketches.
 
     Each n-gram of the document turns over one bit of a sketch. Two sketches therefore differ
     in no more bits than the sets do in n-grams.
@@ -107,22 +107,23 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, first, narrow, wide = [], [], [], [], [], []
+            n, one, two, common, first, narrow, wide = [], [], [], [], [], [], []
             for part in _ranks(batch.column("text"), size, classes.value):
                 for r in part:
                     n.append(len(r))
                     mixed = (r ^ (r >> 29)) * 0x3C79AC492BA7B653
                     one.append(int(mixed.sum()))
                     two.append(int(((mixed ^ (mixed >> 32)) * 0x1C69B3F74AC4AE35).sum()))
+                    common.append(int((r >> RANK_BITS).sum()) * 1000 // max(1, len(r)))
                     first.append(r[: len(r) + 1 - -(-percent * len(r) // 100)])
                     narrow.append(sketch(r, SKETCH_BITS))
                     wide.append(sketch(r, WIDE_SKETCH_BITS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two)), *map(_lists, (first, narrow, wide))],
-                ["id", "n", "one", "two", "first", "sketch", "wide"],
+                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two, common)), *map(_lists, (first, narrow, wide))],
+                ["id", "n", "one", "two", "common", "first", "sketch", "wide"],
             )
 
-    fields = "id long, n long, one long, two long, first array<long>, sketch array<long>, wide array<long>"
+    fields = "id long, n long, one long, two long, common long, first array<long>, sketch array<long>, wide array<long>"
     return docs.select("id", "text").mapInArrow(sign, fields)
 
 
@@ -180,11 +181,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = spark.sparkContext.broadcast(common_classes(docs, "text", size))
     signed = materialize(_signatures(docs, "text", size, percent, classes), "signatures")
     sets = signed.where("n > 0 and id is not null").groupBy("one", "two", "n")
-    sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("first", "sketch", "wide")]), "sets")
+    sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("common", "first", "sketch", "wide")]), "sets")
 
     def may_link(n_a: Column, n_b: Column, a: Column, b: Column, bits: int) -> Column:
         """Whether neither the sizes nor the sketches of two sets rule out a link."""
-        differ = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64))
+        return fits(n_a, n_b, sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)))
+
+    def fits(n_a: Column, n_b: Column, differ: Column) -> Column:
+        """Whether sets of these sizes that differ in so many n-grams or more can be linked."""
         return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -202,31 +206,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found = components(links).withColumnRenamed("node", "id")
         return materialize(sets.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("group")), "groups")
 
-    # Every set meets one other, the pivot, at each of its first n-grams.
-    ngrams = sets.select(F.explode("first").alias("ngram"), "id").repartition("ngram")
-    drawn = lambda turn: F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id")).alias("pivot")
+    # Every set meets one other, the pivot, at each of its first n-grams: the one whose n-grams
+    # are the most common, as the original of many altered copies has none that is its own.
+    # Most that share no more than that n-gram are told apart by the sketch folded to one number.
+    brief = reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(SKETCH_BITS // 64)])
+    ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n", "common", brief.alias("brief")).repartition("ngram")
+    pivot = F.min(F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")).alias("pivot")
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), drawn(0), *members).where("sets > 1")
+    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), pivot, *members).where("sets > 1")
     # Where the very same sets meet at several n-grams, one of these will do.
     shared = shared.groupBy("members1", "members2", "sets", "pivot").agg(F.min("ngram").alias("ngram"))
-    met = materialize(ngrams.join(shared, "ngram").select("ngram", "id", F.col("pivot.id").alias("pivot")), "met")
-    links = linked(met.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    near = fits(F.col("n"), F.col("pivot.n"), F.bit_count(F.col("brief").bitwiseXOR(F.col("pivot.brief"))))
+    met = ngrams.join(shared, "ngram").select("ngram", "id", F.col("pivot.id").alias("pivot"), near.alias("near"))
+    met = materialize(met, "met")
+    links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     groups = groups_of(links)
 
     def placed() -> DataFrame:
-        """The sets at each n-gram with their groups; strays are not in the first pivot's."""
+        """The sets at each n-gram with their groups; strays are not in the pivot's."""
         of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
-        rows = met.join(of_pivot, "pivot").drop("pivot").join(groups, "id")
+        rows = met.join(of_pivot, "pivot").join(groups, "id")
         return rows.select("ngram", "id", "group", (F.col("group") != F.col("pivot_group")).alias("stray"))
 
-    # Where strays are left, all meet one of these too.
-    for turn in range(1, TURNS):
-        rows = placed()
-        pivots = rows.where("stray").groupBy("ngram").agg(drawn(turn), F.min_by("group", F.xxhash64("id", F.lit(turn))).alias("pivot_group"))
-        pairs = rows.join(pivots, "ngram").where("group != pivot_group")
-        links = links.union(linked(pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))))
-        groups = groups_of(links)
-
     # What is still apart is compared in full, strays with everyone that they met.
     rows = placed().join(sets.select("id", "n", "sketch"), "id")
     a, b = rows.where("stray").alias("a"), rows.alias("b")
