@@ -9,8 +9,8 @@ Two judgements are made on every document, both with built-in functions only:
   texts is a template, not content: it is taken out. A document that consists mostly of
   such lines is depleted and rejected.
 
-Exact copies of a text count once, so a page that was crawled a thousand times does not
-turn its own content into a template. Limits are shares of the host's texts, so they mean
+Exact copies of a text count once, and a line that only near copies of one text share is no
+template, so a page that was crawled a thousand times, altered or not, keeps its content. Limits are shares of the host's texts, so they mean
 the same at every corpus size.
 """
 
@@ -26,7 +26,7 @@ from ordersight.sources.outputs import materialize
 
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 8
-PARTS = 32
+MARKS = 8
 
 
 def _line_key(line: Column) -> Column:
@@ -38,57 +38,71 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: strip(x) != "")
 
 
-def frequent_lines(
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined_runs(runs: Column, step: int) -> Column:
+    """Hashes of runs twice as long at most: each with the one that starts ``step`` later."""
+    before = F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0)))
+    return F.zip_with(before, F.slice(runs, F.lit(step + 1), F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+
+def _marks(text: Column) -> Column:
+    """``MARKS`` numbers that a text has in common with its near copies, mostly.
+
+    Each is the smallest hash of three words in another order of all hashes. An altered word
+    changes it only if it takes away the smallest or brings in a smaller one.
+    """
+    runs = _let(F.transform(words(text), lambda w: F.xxhash64(w)), lambda r: _joined_runs(r, 1))
+    runs = _let(runs, lambda r: _joined_runs(r, 1))
+    orders = [F.lit((i - MARKS // 2) * (2**64 // MARKS)).cast("long") for i in range(MARKS)]
+    smallest = lambda r, order: F.coalesce(F.array_min(F.transform(r, lambda h: h.bitwiseXOR(order))), F.xxhash64(text))
+    return _let(runs, lambda r: F.array(*[smallest(r, o).bitwiseAND(F.lit(2**31 - 1)).cast("int") for o in orders]))
+
+
+def template_lines(
     docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 10, min_share: float = 0.05
 ) -> DataFrame:
-    """Per host, the keys of lines on at least ``min_documents`` distinct texts and on at
-    least ``min_share`` of the host's distinct texts.
+    """Per distinct text, the keys of its lines that are templates of its host.
+
+    These are on at least ``min_documents`` distinct texts and on at least ``min_share`` of
+    the host's distinct texts, and those texts are not just near copies of each other.
 
-    One row per host that has any: ``host``, ``line_keys``. The array is bounded: a host
-    has at most (1 / min_share) times its mean number of lines per text. A null host counts
+    One row per text that has any: ``host``, ``text_key``, ``line_keys``. A null host counts
     as the empty one. An empty table gives no rows.
     """
+    texts = docs.where(F.col(text).isNotNull())
+    own = F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64(text).alias("text_key")
+    keys = F.array_distinct(F.transform(_lines(F.col(text)), _line_key))
     one_text = F.lit(None).cast("long")  # stands for the text itself, to count a host's texts
-    carried = (
-        docs.where(F.col(text).isNotNull())
-        .select(
-            F.coalesce(F.col(host), F.lit("")).alias("host"),
-            F.xxhash64(text).alias("text_key"),
-            F.explode(F.concat(F.array_distinct(F.transform(_lines(F.col(text)), _line_key)), F.array(one_text))).alias(
-                "line_key"
-            ),
-        )
-        .distinct()
-    )
+    carried = texts.select(*own, F.explode(F.concat(keys, F.array(one_text))).alias("line_key")).distinct()
     counts = materialize(
         carried.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= min_documents),
         "line-counts",
     )
     hosts = counts.where(F.col("line_key").isNull()).select("host", F.col("texts").alias("host_texts"))
-    return (
-        counts.where(F.col("line_key").isNotNull())
-        .join(hosts, "host")
-        .where(F.col("texts") >= min_share * F.col("host_texts"))
-        .groupBy("host")
-        .agg(F.collect_list("line_key").alias("line_keys"))
-    )
+    frequent = counts.where(F.col("line_key").isNotNull()).join(hosts, "host")
+    frequent = frequent.where(F.col("texts") >= min_share * F.col("host_texts")).select("host", "line_key", "texts")
+    placed = texts.select(*own, F.explode(keys).alias("line_key")).join(frequent, ["host", "line_key"]).distinct()
+    placed = materialize(placed, "frequent-lines")
 
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` worked out once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    marks = texts.select(F.xxhash64(text).alias("text_key"), _marks(F.col(text)).alias("marks")).distinct()
+    marked = placed.join(marks, "text_key").select("host", "line_key", "texts", F.posexplode("marks").alias("i", "mark"))
+    # Near copies bring few marks of their own, a fifteenth of their number at the most where
+    # four fifths of their runs of five words are equal. Different documents bring one each.
+    documents = marked.distinct().groupBy("host", "line_key", "texts").agg((F.count(F.lit(1)) / MARKS).alias("documents"))
+    templates = documents.where(F.col("documents") >= 3 + F.col("texts") / 8).select("host", "line_key")
+    return placed.join(templates, ["host", "line_key"]).groupBy("host", "text_key").agg(F.collect_list("line_key").alias("line_keys"))
 
 
 def _repeat_words(words: Column) -> Column:
     """Number of words inside windows that occur twice or more."""
-    def join_runs(runs: Column, step: int) -> Column:
-        before = F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0)))
-        return F.zip_with(before, F.slice(runs, F.lit(step + 1), F.size(runs)), lambda a, b: F.xxhash64(a, b))
-
     windows = F.transform(words, lambda w: F.xxhash64(w))
-    windows = _let(windows, lambda runs: join_runs(runs, 1))  # hashes of two words
-    windows = _let(windows, lambda runs: join_runs(runs, 2))  # of four
-    windows = _let(windows, lambda runs: join_runs(runs, 4))  # of eight
+    windows = _let(windows, lambda runs: _joined_runs(runs, 1))  # hashes of two words
+    windows = _let(windows, lambda runs: _joined_runs(runs, 2))  # of four
+    windows = _let(windows, lambda runs: _joined_runs(runs, 4))  # of eight
 
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -142,14 +156,12 @@ def judge_documents(
     A null or blank text has no words, fails the base rules and keeps its text as it is.
     Repeated rows are judged alike. An empty table gives no rows.
     """
-    shared = frequent_lines(docs, text, host, min_documents, min_share)
+    shared = template_lines(docs, text, host, min_documents, min_share)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     rows = rows.withColumn("host", F.coalesce(F.col("document")[host], F.lit("")))
     body = F.col("document")[text]
-    # A host may hold much of the corpus, so its documents are dealt out in parts.
-    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64(body), F.lit(PARTS).cast("long")))
-    judged = rows.join(shared, ["host", "part"], "left").withColumn("measures", _measures(body))
+    rows = rows.withColumn("text_key", F.xxhash64(body))
+    judged = rows.join(shared, ["host", "text_key"], "left").withColumn("measures", _measures(body))
     own = {name: F.col(f"measures.{name}") for name in ("n_symbols", "n_dup_lines")}
     own |= {name: F.col(f"measures.words.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}
     judged = judged.withColumns(own)

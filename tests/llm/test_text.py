@@ -64,6 +64,22 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert not any(judged[100 + i].kept for i in range(12))
 
 
+def test_near_copies_keep_their_lines_but_not_the_menu(spark):
+    """Made-up pages: a third of the site are altered copies of one, a few words in each."""
+    rng = random.Random(2)
+    menu = "home about contact imprint privacy shop"
+    page = [lines(rng, 20).split() for _ in range(12)]
+    texts = []
+    for i in range(240):
+        copy = [list(x) for x in page] if i < 80 else [lines(rng, 20).split() for _ in range(12)]
+        for _ in range(1 + i % 5):
+            rng.choice(copy)[rng.randrange(20)] = f"x{rng.randrange(9999)}"
+        texts.append("\n".join(" ".join(x) for x in copy))
+    rows = [(i, f"{menu}\n{t}", "en", "site", "", 0) for i, t in enumerate(texts)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(judged) == 240 and all(r.kept and r.clean_text == texts[r.document.doc_id] for r in judged)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_components_match_a_comparison_of_all_pairs(spark, size, percent):
     docs = odd_documents(spark)
