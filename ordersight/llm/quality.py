@@ -10,8 +10,9 @@ Two judgements are made on every document, both with built-in functions only:
   such lines is depleted and rejected.
 
 Exact copies of a text count once, and a line that only near copies of one text share is no
-template, so a page that was crawled a thousand times, altered or not, keeps its content. Limits are shares of the host's texts, so they mean
-the same at every corpus size.
+template, so a page that was crawled a thousand times, altered or not, keeps its content.
+Short lines may recur by chance, so their limit is a share of the host's texts. A long line
+on many different documents is a template however large the host is.
 """
 
 from __future__ import annotations
@@ -27,10 +28,19 @@ from ordersight.sources.outputs import materialize
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 8
 MARKS = 8
+LONG_LINE = 5
+LONG_CHARS = 40
 
 
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.lower(strip(line)))
+    """A hash of the line; it is odd if the line is long. That is ``LONG_LINE`` words or, for
+    scripts without spaces, ``LONG_CHARS`` characters."""
+    is_long = (F.length(strip(line)) >= LONG_CHARS) | (F.size(words(line)) >= LONG_LINE)
+    return F.xxhash64(F.lower(strip(line))).bitwiseAND(F.lit(-2)).bitwiseOR(is_long.cast("long"))
+
+
+def _is_long(line_key: str) -> Column:
+    return F.col(line_key).bitwiseAND(F.lit(1)) == 1
 
 
 def _lines(text: Column) -> Column:
@@ -52,23 +62,30 @@ def _joined_runs(runs: Column, step: int) -> Column:
 def _marks(text: Column) -> Column:
     """``MARKS`` numbers that a text has in common with its near copies, mostly.
 
-    Each is the smallest hash of three words in another order of all hashes. An altered word
-    changes it only if it takes away the smallest or brings in a smaller one.
+    They are its smallest hashes of three words. An altered word changes them only if it takes
+    one away or brings in a smaller one. A text with too few words has some of its own.
     """
     runs = _let(F.transform(words(text), lambda w: F.xxhash64(w)), lambda r: _joined_runs(r, 1))
-    runs = _let(runs, lambda r: _joined_runs(r, 1))
-    orders = [F.lit((i - MARKS // 2) * (2**64 // MARKS)).cast("long") for i in range(MARKS)]
-    smallest = lambda r, order: F.coalesce(F.array_min(F.transform(r, lambda h: h.bitwiseXOR(order))), F.xxhash64(text))
-    return _let(runs, lambda r: F.array(*[smallest(r, o).bitwiseAND(F.lit(2**31 - 1)).cast("int") for o in orders]))
+    smallest = F.slice(F.sort_array(F.array_distinct(_let(runs, lambda r: _joined_runs(r, 1)))), 1, MARKS)
+    own = _let(F.xxhash64(text), lambda h: F.array(*[h.bitwiseXOR(F.lit(i)) for i in range(MARKS)]))
+    marks = F.slice(F.concat(smallest, own), 1, MARKS)
+    return F.transform(marks, lambda h: h.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
 
 
 def template_lines(
-    docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 10, min_share: float = 0.05
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    min_documents: int = 10,
+    min_share: float = 0.05,
+    max_documents: int = 50,
 ) -> DataFrame:
     """Per distinct text, the keys of its lines that are templates of its host.
 
     These are on at least ``min_documents`` distinct texts and on at least ``min_share`` of
-    the host's distinct texts, and those texts are not just near copies of each other.
+    the host's distinct texts, and those texts are not just near copies of each other. A long
+    line is also a template if it is on more than ``max_documents`` different documents,
+    however many the host has.
 
     One row per text that has any: ``host``, ``text_key``, ``line_keys``. A null host counts
     as the empty one. An empty table gives no rows.
@@ -84,16 +101,23 @@ def template_lines(
     )
     hosts = counts.where(F.col("line_key").isNull()).select("host", F.col("texts").alias("host_texts"))
     frequent = counts.where(F.col("line_key").isNotNull()).join(hosts, "host")
-    frequent = frequent.where(F.col("texts") >= min_share * F.col("host_texts")).select("host", "line_key", "texts")
+    frequent = frequent.withColumn("in_share", F.col("texts") >= min_share * F.col("host_texts"))
+    is_many = _is_long("line_key") & (F.col("texts") > max_documents)
+    frequent = frequent.where(F.col("in_share") | is_many).drop("host_texts")
     placed = texts.select(*own, F.explode(keys).alias("line_key")).join(frequent, ["host", "line_key"]).distinct()
     placed = materialize(placed, "frequent-lines")
 
     marks = texts.select(F.xxhash64(text).alias("text_key"), _marks(F.col(text)).alias("marks")).distinct()
-    marked = placed.join(marks, "text_key").select("host", "line_key", "texts", F.posexplode("marks").alias("i", "mark"))
+    marked = placed.join(marks, "text_key").select("host", "line_key", "texts", "in_share", F.explode_outer("marks").alias("mark"))
+    # (A plain explode would have Spark work out the marks twice, to leave out empty ones.)
     # Near copies bring few marks of their own, a fifteenth of their number at the most where
     # four fifths of their runs of five words are equal. Different documents bring one each.
-    documents = marked.distinct().groupBy("host", "line_key", "texts").agg((F.count(F.lit(1)) / MARKS).alias("documents"))
-    templates = documents.where(F.col("documents") >= 3 + F.col("texts") / 8).select("host", "line_key")
+    documents = marked.distinct().groupBy("host", "line_key", "texts", "in_share").agg((F.count(F.lit(1)) / MARKS).alias("documents"))
+    different = F.col("documents") >= 3 + F.col("texts") / 8
+    # Up to half of a document's marks may lie in the templates themselves, which all share.
+    many = (F.col("texts") > max_documents) & (2 * F.col("documents") > max_documents)
+    templates = documents.where(different & (F.col("in_share") | many))
+    templates = templates.select("host", "line_key")
     return placed.join(templates, ["host", "line_key"]).groupBy("host", "text_key").agg(F.collect_list("line_key").alias("line_keys"))
 
 
@@ -144,6 +168,7 @@ def judge_documents(
     min_documents: int = 10,
     min_share: float = 0.05,
     min_left_percent: int = 30,
+    max_documents: int = 50,
 ) -> DataFrame:
     """Judge every document by the base rules and by the lines it shares with its host.
 
@@ -156,7 +181,7 @@ def judge_documents(
     A null or blank text has no words, fails the base rules and keeps its text as it is.
     Repeated rows are judged alike. An empty table gives no rows.
     """
-    shared = template_lines(docs, text, host, min_documents, min_share)
+    shared = template_lines(docs, text, host, min_documents, min_share, max_documents)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     rows = rows.withColumn("host", F.coalesce(F.col("document")[host], F.lit("")))
     body = F.col("document")[text]

@@ -80,6 +80,15 @@ def test_near_copies_keep_their_lines_but_not_the_menu(spark):
     assert len(judged) == 240 and all(r.kept and r.clean_text == texts[r.document.doc_id] for r in judged)
 
 
+def test_a_licence_goes_from_a_large_host_but_a_short_heading_stays(spark):
+    rng = random.Random(3)
+    licence = "this text may be shared under the terms of the licence"
+    rows = [(i, f"{lines(rng, 30)}\nSee also\n{licence}", "en", "site", "", 0) for i in range(70)]
+    rows += [(i, lines(rng, 30), "en", "site", "", 0) for i in range(70, 2000)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, DOCS)).where("document.doc_id < 70").collect()
+    assert len(judged) == 70 and all(r.kept and licence not in r.clean_text and "See also" in r.clean_text for r in judged)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_components_match_a_comparison_of_all_pairs(spark, size, percent):
     docs = odd_documents(spark)
