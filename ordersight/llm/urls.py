@@ -7,21 +7,20 @@ URLs set aside.
 
 The models are Markov chains of variable order. The probability of a character after its
 last k characters leans on the count of that context, and where the context is rare, on the
-probability after the last k - 1.
+probability after the last k - 1. Every context is counted exactly, in a stored table that
+grows with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 18
+from ordersight.sources.outputs import materialize
+
 ORDER = 4
 LEAN = 2.0
 ASIDE = 5
@@ -49,89 +48,71 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def _contexts(urls: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order, shortest first: the URL that each character belongs to, the bucket of
-    its context, and the bucket of the context with the character."""
-    mark = b"\x02" * ORDER  # before each URL; the first also ends the URL before
-    text = np.frombuffer(mark + mark.join(u.encode("utf-8", "replace") for u in urls) + mark, np.uint8).astype(np.uint64)
-    text = np.where((text >= 48) & (text < 58), 48, text)  # one digit is like another
-    sizes = np.array([len(u.encode("utf-8", "replace")) + 1 for u in urls])
-    owner = np.repeat(np.arange(len(urls)), sizes)
-    at = np.arange(len(owner)) + ORDER + owner * (ORDER - 1)
-    before = np.zeros(len(owner), np.uint64)
-
-    def bucket(x: np.ndarray, kind: int) -> np.ndarray:
-        x = (x + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - BUCKET_BITS)
-
-    for order in range(ORDER + 1):
-        if order:
-            before = before + (text[at - order] + np.uint64(1)) * np.uint64(pow(0x100000001B3, order, 1 << 64))
-        yield owner, bucket(before, 2 * order), bucket(before + (text[at] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), 2 * order + 1)
-
-
-@dataclass
-class UrlModel:
-    """Counts of contexts and characters in accepted and rejected URLs."""
-
-    counts: np.ndarray  # (2, buckets): rejected, accepted
-    limit: float = 0.0
-
-    def score(self, urls: list[str]) -> np.ndarray:
-        """How much likelier each URL is among the accepted, as a logarithm per character."""
-        if not urls:
-            return np.zeros(0)
-        p = np.full((2, 1), 1 / 256)
-        for owner, context, both in _contexts(urls):
-            p = (self.counts[:, both] + LEAN * p) / (self.counts[:, context] + LEAN)
-        ratio = np.log(p[1]) - np.log(p[0])
-        return np.bincount(owner, ratio, len(urls)) / np.bincount(owner, minlength=len(urls))
+def _runs(url: Column) -> Column:
+    """Each character of the URL, and its end, with the ``ORDER`` characters before it."""
+    mark = "\x02"
+    folded = F.translate(url, "123456789", "000000000")  # one digit is like another
+    marked = F.array(F.concat(F.lit(mark * ORDER), folded, F.lit(mark)))
+    places = lambda m: F.sequence(F.lit(1), F.length(m) - ORDER)
+    return F.transform(marked, lambda m: F.transform(places(m), lambda i: m.substr(i, F.lit(ORDER + 1))))[0]
 
 
-def _score(spark: SparkSession, url: Column, model: UrlModel) -> Column:
-    sent = spark.sparkContext.broadcast(model)
+def _likelihoods(runs: DataFrame) -> DataFrame:
+    """For each run of characters, the logarithm of how much likelier its last one is after
+    the others in accepted URLs than in rejected ones.
 
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(sent.value.score([u or "" for u in urls.to_pylist()]))
-
-    return score(url)
-
-
-def train_url_model(labelled: DataFrame) -> UrlModel | None:
-    """Fit the two models on rows of (``url``, ``accepted``); None unless there are both kinds.
-
-    Every fifth URL by hash is set aside. On these, the limit is put where the shares of
-    accepted and of rejected URLs judged rightly are largest together. The counts have a
-    fixed number of buckets, so they stay small however many URLs there are.
+    ``runs`` has one row per ``run``, with its counts ``n0`` in rejected URLs and ``n1`` in
+    accepted ones. Returns ``run`` and ``ratio``.
+    """
+    shorter = None
+    for order in range(ORDER + 1):
+        end = F.substring("run", ORDER + 1 - order, order + 1)
+        counts = runs.groupBy(end.alias("end")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        counts = counts.withColumn("context", F.substring("end", 1, order))
+        contexts = counts.groupBy("context").agg(F.sum("n0").alias("of0"), F.sum("n1").alias("of1"))
+        counts = counts.join(contexts, "context")
+        if shorter is None:
+            counts = counts.withColumns({"q0": F.lit(1 / 256), "q1": F.lit(1 / 256)})
+        else:
+            counts = counts.withColumn("less", F.substring("end", 2, order)).join(shorter, "less")
+        p = [((F.col(f"n{k}") + LEAN * F.col(f"q{k}")) / (F.col(f"of{k}") + LEAN)) for k in (0, 1)]
+        shorter = counts.select(F.col("end").alias("less"), p[0].alias("q0"), p[1].alias("q1"))
+    return shorter.select(F.col("less").alias("run"), (F.log("q1") - F.log("q0")).alias("ratio"))
+
+
+def score_urls(urls: DataFrame, labelled: DataFrame) -> tuple[DataFrame, float] | None:
+    """Score the distinct ``urls`` (``url``) by two models, fitted on rows of ``labelled``
+    (``url``, ``accepted``); None unless there are both kinds.
+
+    Returns ``url`` and ``score``, how much likelier the URL is among the accepted, as a
+    logarithm per character, and the limit from which a URL is to be accepted. Every fifth
+    labelled URL by hash is set aside. On these, the limit is put where the shares of accepted
+    and of rejected URLs judged rightly are largest together.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select("url", F.col("accepted").cast("int").alias("accepted")).where(F.col("url").isNotNull())
     aside = F.pmod(F.xxhash64("url"), F.lit(ASIDE)) == 0
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-        for batch in batches:
-            urls, kinds = batch.column(0).to_pylist(), np.asarray(batch.column(1))
-            for owner, context, both in _contexts(urls) if urls else ():
-                for kind in (0, 1):
-                    of_kind = kinds[owner] == kind
-                    for buckets in (context, both):
-                        found[kind] += np.bincount(buckets[of_kind].astype(np.int64), minlength=1 << BUCKET_BITS)
-        kind, bucket = np.nonzero(found)
-        arrays = [pa.array(kind, pa.int32()), pa.array(bucket, pa.int32()), pa.array(found[kind, bucket])]
-        yield pa.RecordBatch.from_arrays(arrays, ["kind", "bucket", "n"])
-
-    counted = rows.where(~aside).mapInArrow(count, "kind int, bucket int, n long")
-    counted = counted.groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    if counted.kind.nunique() < 2:
+    # Repeated URLs are cut into runs once.
+    taught = labelled.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count_if(~F.col("accepted")).alias("n0"), F.count_if("accepted").alias("n1")
+    )
+    taught = materialize(taught.withColumn("aside", aside), "labelled-urls")
+    kinds = taught.where(~F.col("aside")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
+    if not kinds.n0 or not kinds.n1:
         return None
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    counts[counted.kind, counted.bucket] = counted.n
-    model = UrlModel(counts)
-    scores = rows.where(aside).select("accepted", F.round(_score(spark, F.col("url"), model), 2).alias("score"))
-    model.limit = _best_limit(scores.groupBy("accepted", "score").agg(F.count("*").alias("n")).toPandas())
-    return model
+    none = F.lit(0).cast("long")
+    wanted = urls.select("url").where(F.col("url").isNotNull()).union(taught.where("aside").select("url")).distinct()
+    wanted = wanted.select("url", F.explode(_runs(F.col("url"))).alias("run"))
+    wanted = materialize(wanted.groupBy("url", "run").agg(F.count(F.lit(1)).alias("times")), "url-runs")
+    counted = taught.where(~F.col("aside")).select("n0", "n1", F.explode(_runs(F.col("url"))).alias("run"))
+    runs = counted.select("run", "n0", "n1").union(wanted.select("run", none, none))
+    runs = materialize(runs.groupBy("run").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "run-counts")
+    ratios = materialize(_likelihoods(runs), "run-likelihoods")
+    summed = wanted.join(ratios, "run").groupBy("url")
+    scores = summed.agg((F.sum(F.col("times") * F.col("ratio")) / F.sum("times")).alias("score"))
+    scores = materialize(scores, "url-scores")
+    tried = taught.where("aside").join(scores, "url").groupBy(F.round("score", 2).alias("score"))
+    tried = tried.agg(F.sum("n0").alias("0"), F.sum("n1").alias("1")).toPandas()
+    tried = tried.melt("score", var_name="accepted", value_name="n").query("n > 0").astype({"accepted": int})
+    return scores, _best_limit(tried)
 
 
 def _best_limit(scores: pd.DataFrame) -> float:
@@ -155,18 +136,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     is nothing to learn from, and what no rule fits is allowed. Repeated URLs are judged
     alike; an empty table gives no rows.
     """
-    spark = pages.sparkSession
     host, path = host_and_path(F.col("row")[url])
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"))
     rows = rows.withColumn("host", host).withColumn("path", path)
     rows = rows.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    known = F.concat("host", "path").alias("url")
-    ruled = rows.where(F.col("_rule").isNotNull()).select(known, (F.col("_rule.verdict") == "allow").alias("accepted"))
-    model = train_url_model(ruled)
+    known = F.concat("host", "path")
+    ruled = rows.where(F.col("_rule").isNotNull()).select(known.alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted"))
     free = F.col("_rule").isNull() & (F.col("host") != "")
-    score = F.when(free, _score(spark, F.when(free, known), model)) if model else F.lit(None).cast("double")
-    rows = rows.withColumn("score", score)
-    judged = F.when(F.col("host") == "", "block").when(F.col("score") < (model.limit if model else 0.0), "block").otherwise("allow")
+    scored = score_urls(rows.where(free).select(known.alias("url")), ruled)
+    if scored:
+        scores, limit = scored
+        rows = rows.withColumn("url", F.when(free, known)).join(scores, "url", "left")
+    else:
+        rows, limit = rows.withColumn("score", F.lit(None).cast("double")), 0.0
+    judged = F.when(F.col("host") == "", "block").when(F.col("score") < limit, "block").otherwise("allow")
     return rows.select(
         "row", "host", "path", F.col("_rule.rule").alias("rule"), "score", F.coalesce(F.col("_rule.verdict"), judged).alias("verdict")
     )

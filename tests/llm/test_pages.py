@@ -31,6 +31,32 @@ def test_urls_follow_the_longest_rule_and_the_model_else(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_url_scores_match_exact_counts_of_many_contexts(spark):
+    """Made-up URLs of random letters, with far more contexts than common ones have."""
+    rng = np.random.default_rng(5)
+    made = ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 3000, 40))) for _ in range(6000)]
+    pages = [(f"http://a.{'net' if i % 2 else 'org'}/fr/{x}",) for i, x in enumerate(made)] + [("http://a.com/fr/new",)]
+    found = urls.judge_urls(spark.createDataFrame(pages, "url string"), RULES).where("score is not null").collect()
+    learned = urls.host_and_path(F.col("url"))
+    ruled = spark.createDataFrame(pages[:-1], "url string").select(F.concat(*learned).alias("url"))
+    kept = [r.url for r in ruled.where(F.pmod(F.xxhash64("url"), F.lit(urls.ASIDE)) != 0).collect()]
+    counts = {}
+    for url in kept:
+        text = "\2" * 4 + url + "\2"
+        for i in range(4, len(text)):
+            for k in range(5):
+                for key in ((text[i - k : i], None), (text[i - k : i], text[i])):
+                    counts.setdefault(key, [0, 0])[url.startswith("a.org")] += 1
+    text, total = "\2" * 4 + "a.com/fr/new" + "\2", 0.0
+    for i in range(4, len(text)):
+        p = [1 / 256, 1 / 256]
+        for k in range(5):
+            both, context = (counts.get((text[i - k : i], c), [0, 0]) for c in (text[i], None))
+            p = [(both[j] + urls.LEAN * p[j]) / (context[j] + urls.LEAN) for j in (0, 1)]
+        total += np.log(p[1] / p[0])
+    assert len(found) == 1 and found[0].score == pytest.approx(total / (len(text) - 4))
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     html = ["<p>same</p>", "<p>same</p>", "", None, "ü" * 40_000, *[f"<p>{i} text of a page</p>" for i in range(80)]]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}\r\n", h) for i, h in enumerate(html)], "page_id int, url string, html string")
