@@ -140,7 +140,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"))
     rows = rows.withColumn("host", host).withColumn("path", path)
     rows = rows.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    known = F.concat("host", "path")
+    # The rules read host and path; the models also what follows, such as a redirect's target.
+    known = F.concat("host", F.regexp_extract(F.col("row")[url], r"(?s)^.*?://[^/?#]*(.*)$", 1))
     ruled = rows.where(F.col("_rule").isNotNull()).select(known.alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted"))
     free = F.col("_rule").isNull() & (F.col("host") != "")
     scored = score_urls(rows.where(free).select(known.alias("url")), ruled)

@@ -31,6 +31,14 @@ def test_urls_follow_the_longest_rule_and_the_model_else(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_urls_that_differ_after_the_path_are_told_apart(spark):
+    made = [f"http://a.net/go?to=cheap-{i}" for i in range(60)] + [f"http://a.org/fr/go?to=school{i}" for i in range(60)]
+    rest = ["http://b.com/go?to=cheap-7", "http://b.com/go?to=school7"]
+    pages = spark.createDataFrame([(u,) for u in made + rest], "url string")
+    found = {r.row.url: r.score for r in urls.judge_urls(pages, RULES).collect()}
+    assert found[rest[0]] < found[rest[1]]
+
+
 def test_url_scores_match_exact_counts_of_many_contexts(spark):
     """Made-up URLs of random letters, with far more contexts than common ones have."""
     rng = np.random.default_rng(5)
