@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ordersight.llm import bpe, jaccard, language, mixing, quality
 from ordersight.llm.queries import MIX_WEIGHTS
-from ordersight.llm.words import words
 from ordersight.sources.outputs import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -50,12 +49,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn to the target weights, once for each time that they are read; where a
-    source's budget ends inside a document, only its first words are left."""
+    source's budget ends inside a document, that document is still kept whole."""
     mixed = mixing.mix_documents(docs, MIX_WEIGHTS)
-    text, take = F.col("document.text"), F.col("take_tokens").cast("int")
-    cut = F.when(take < F.size(words(text)), F.array_join(F.slice(words(text), F.lit(1), take), " ")).otherwise(text)
-    new = {"text": cut, "n_chars": F.length(cut).cast("long")}
-    return mixed.where("take_tokens > 0").select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    return mixed.where("take_tokens > 0").select(*[F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordersight.llm import bpe, jaccard, language, mixing, quality, sharding
+from ordersight.llm.queries import MIX_WEIGHTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, host string, part int"
@@ -163,6 +165,15 @@ def test_mix_follows_the_weights_and_passes_on_shortages(spark):
     assert mixing.mix_documents(odd_documents(spark), {}).count() > 0
 
 
+def test_mixed_documents_stay_whole(spark):
+    rng = random.Random(6)
+    texts = {i: f"{lines(rng, 20 + i)}\n{lines(rng, 30)}" for i in range(40)}
+    docs = spark.createDataFrame([(i, t, "en" if i % 3 else "de", "s", "", 0) for i, t in texts.items()], DOCS)
+    ends = mixing.mix_documents(docs, MIX_WEIGHTS).where("take_tokens > 0 and take_tokens < size(split(document.text, '[ \\n]'))")
+    assert ends.count() > 0
+    assert all(r.text == texts[r.doc_id] for r in corpus_pipeline.source_mix(spark, docs, "").collect())
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     for result in (
