@@ -16,7 +16,7 @@ SLICE_BYTES = 2_000_000
 PRIME = 0x9E3779B97F4A7C15 | 1
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -31,16 +31,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return powers[:n]
 
 
+def byte_codes(breaks: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A number for each byte, 0 for those in ``breaks``, which part words; A-Z count as a-z
+    with ``fold_case``."""
+    folded = np.where(fold_case & (np.arange(256) >= 65) & (np.arange(256) < 91), np.arange(256) + 32, np.arange(256))
+    return np.where(breaks, np.uint64(0), mix(folded.astype(np.uint64) + np.uint64(1)))
+
+
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_BYTES = _mix(np.where((np.arange(256) >= 65) & (np.arange(256) < 91), np.arange(256) + 32, np.arange(256)).astype(np.uint64) + np.uint64(1))
+FOLDED = byte_codes(IS_SPACE)
 _UP = _powers(PRIME, SLICE_BYTES)
 _DOWN = _powers(pow(PRIME, -1, 2**64), SLICE_BYTES)
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and the number of words of each text; ``ends`` are the texts' ends."""
-    up, down = (_UP, _DOWN) if len(data) < SLICE_BYTES else (_powers(PRIME, len(data) + 1), _powers(pow(PRIME, -1, 2**64), len(data) + 1))
-    inside = ~IS_SPACE[data]
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the base of all hashes, and of its inverse."""
+    return (_UP, _DOWN) if n <= SLICE_BYTES else (_powers(PRIME, n), _powers(pow(PRIME, -1, 2**64), n))
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the number of words of each text; ``ends`` are the texts' ends
+    in the bytes ``data``. ``codes`` has a number for each byte, 0 for those that part words."""
+    up, down = powers(len(data) + 1)
+    numbers = codes[data]
+    inside = numbers != 0
     edges = ends[(ends > 0) & (ends < len(data))]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -48,9 +62,23 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last)
-    sums = np.cumsum(_BYTES[data] * up[: len(data)])
+    sums = np.cumsum(numbers * up[: len(data)])
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0)) if len(starts) else np.zeros(0, np.uint64)
-    return _mix((sums[stops] - before) * down[starts]), np.diff(np.searchsorted(starts, ends), prepend=0)
+    return mix((sums[stops] - before) * down[starts]), np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time: their UTF-8 bytes, and where each ends; a null text is empty."""
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES - 1, "right")) - 1)
+        yield whole[offsets[at] : offsets[upto]], offsets[at + 1 : upto + 1] - offsets[at]
+        at = upto
 
 
 def shingle_hashes(texts: pa.Array, size: int = 3) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,17 +88,8 @@ def shingle_hashes(texts: pa.Array, size: int = 3) -> Iterator[tuple[np.ndarray,
     A text of fewer words has its whole sequence as one; a null text, or one without a word,
     has none.
     """
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    lengths = np.diff(offsets)
-    if texts.null_count:
-        lengths = np.where(np.asarray(texts.is_null()), 0, lengths)
-    at = 0
-    while at < len(texts):
-        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES - 1, "right")) - 1)
-        words, counts = _word_hashes(whole[offsets[at] : offsets[upto]], offsets[at + 1 : upto + 1] - offsets[at])
-        counts = np.where(lengths[at:upto] > 0, counts, 0)
+    for data, ends in text_slices(texts):
+        words, counts = word_hashes(data, ends)
         owner = np.repeat(np.arange(len(counts)), counts)
         padded = np.concatenate([words, np.zeros(size - 1, np.uint64)])
         full = np.concatenate([owner, np.full(size - 1, -1)])[size - 1 :] == owner
@@ -86,5 +105,4 @@ def shingle_hashes(texts: pa.Array, size: int = 3) -> Iterator[tuple[np.ndarray,
                 for w in words[a : a + n]:
                     value = (value + int(w)) * PRIME % 2**64
                 runs[a], keep[a] = value, True
-        yield _mix(runs[keep]), np.where(counts == 0, 0, np.maximum(counts - size + 1, 1))
-        at = upto
+        yield mix(runs[keep]), np.where(counts == 0, 0, np.maximum(counts - size + 1, 1))
