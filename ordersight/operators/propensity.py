@@ -50,7 +50,7 @@ def first_order_features(spine: DataFrame, horizon_days: int = 90, origin: str =
     )
 
 
-def _logistic_scores(
+def logistic_scores(
     feats: DataFrame, label: str, categoricals: list[str], numerics: list[str], max_iter: int
 ) -> DataFrame:
     """Fit an unpenalised logistic regression and add its fitted probability as ``score``."""
@@ -84,7 +84,7 @@ def repeat_propensity_scores(spine: DataFrame, horizon_days: int = 90, max_iter:
     overall and within each category of a one-hot feature.
     """
     feats = first_order_features(spine, horizon_days).withColumn("_label", F.col("repeat_90d").cast("double"))
-    scored = _logistic_scores(
+    scored = logistic_scores(
         feats, "_label", ["_type_label", "_state_label"], ["_paid", "_paid_missing", "_month_index"], max_iter
     )
     return scored.select("person", "repeat_90d", "score", "first_payment_type")
@@ -101,7 +101,7 @@ def treatment_propensity_scores(
     first-order facts (state, paid value, month), for people in either arm."""
     feats = first_order_features(spine, horizon_days).filter(F.col("first_payment_type").isin(treatment, control))
     feats = feats.withColumn("_label", (F.col("first_payment_type") == treatment).cast("double"))
-    scored = _logistic_scores(feats, "_label", ["_state_label"], ["_paid", "_paid_missing", "_month_index"], max_iter)
+    scored = logistic_scores(feats, "_label", ["_state_label"], ["_paid", "_paid_missing", "_month_index"], max_iter)
     return scored.select("person", "repeat_90d", "first_payment_type", "score")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import money, money_double, round_half_away, rounded_percent, rounded_ratio
+from ordersight.operators.ranking import rank_many_with_shares
 from ordersight.operators.spine import distinct_rows
 
 
@@ -195,6 +196,6 @@ def seller_revenue_leaderboard(kept: DataFrame, items: DataFrame) -> DataFrame:
     totals = distinct_rows(lines).groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum(money("price")).alias("goods_value")
     )
-    return rank_with_shares(totals, "goods_value", "rank", "pct_of_total", "cumulative_pct").select(
+    return rank_many_with_shares(totals, "goods_value", "rank", "pct_of_total", "cumulative_pct").select(
         "rank", "seller_id", "orders", "goods_value", "pct_of_total", "cumulative_pct"
     )

@@ -208,16 +208,17 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
 def history_by_day(enriched: DataFrame) -> DataFrame:
     """One row per person and purchase day, with the facts of the person's first order.
 
-    ``orders`` and ``paid`` sum up the day, ``ts`` is its latest purchase time and
+    ``orders``, ``paid`` and ``paid_orders`` sum up the day, ``ts`` is its latest purchase time and
     ``order_seq`` the number of the day's last order. Orders collapse before they are
     shuffled, so the window per person runs over days, however many orders someone places.
     """
-    first = F.struct("ts", "order_id", "payment_type", "state", "paid")
+    first = F.struct("ts", "order_id", "payment_type", "state", "paid", "order_status")
     days = enriched.groupBy("person", F.to_date("ts").alias("day")).agg(
         F.min(first).alias("_first"),
         F.max("ts").alias("ts"),
         F.count(F.lit(1)).alias("orders"),
         F.sum(money("paid")).alias("paid"),
+        F.count("paid").alias("paid_orders"),
     )
     upto = Window.partitionBy("person").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     days = days.withColumns({"order_seq": F.sum("orders").over(upto), "_first": F.first("_first").over(upto)})
@@ -227,6 +228,7 @@ def history_by_day(enriched: DataFrame) -> DataFrame:
         "ts",
         "orders",
         "paid",
+        "paid_orders",
         "order_seq",
         month_start("ts").alias("order_month"),
         F.col("_first.ts").alias("first_ts"),
@@ -235,6 +237,7 @@ def history_by_day(enriched: DataFrame) -> DataFrame:
         F.col("_first.state").alias("first_state"),
         F.col("_first.order_id").alias("first_order_id"),
         F.col("_first.paid").alias("first_paid"),
+        F.col("_first.order_status").alias("first_status"),
     )
 
 

@@ -9,17 +9,25 @@ first, under the checkpoint folder; the others only build a plan. The batch jobs
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.functions.dates import month_start
 from ordersight.operators import experiments as ex
+from ordersight.operators import fits
+from ordersight.operators import followup as fu
+from ordersight.operators import matching as mt
+from ordersight.operators import prompts as pt
 from ordersight.operators import propensity as pr
 from ordersight.operators import quality as qa
+from ordersight.operators import ranking as rk
 from ordersight.operators import repeat as rp
 from ordersight.operators import retention as rt
 from ordersight.operators import revenue as rv
 from ordersight.operators import segments as sg
+from ordersight.operators import sequential as sq
 from ordersight.operators import sketches as sk
 from ordersight.operators import spine as sp
+from ordersight.sources.outputs import materialize, shared_work_dir
 from ordersight.sources.tables import read_order_table
 
 
@@ -378,3 +386,72 @@ def seller_revenue_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sellers ranked by goods value in kept orders."""
     orders, customers, items = _tables(spark, base_dir, "shop_orders", "customers", "order_items")
     return rv.seller_revenue_leaderboard(sp.kept_orders(orders, customers), items)
+
+
+def matched_repeat_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card versus bank slip among people with alike baskets, states and categories."""
+    (items,) = _tables(spark, base_dir, "order_items")
+    return mt.matched_effect(mt.basket_scores(_history_by_category(spark, base_dir), items))
+
+
+def reengagement_test_assignment(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Recent first-time buyers and the group that each is assigned to at random.
+
+    ``folder`` keeps the assignments from run to run; without it, the run starts a new table under
+    the checkpoint folder.
+    """
+    people = fu.recent_first_buyers(history(spark, base_dir))
+    return fu.assign(people, folder or shared_work_dir(spark, "reengagement-test"))
+
+
+def _followup_outcomes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    days = materialize(history(spark, base_dir), "history")
+    saved = fu.assign(fu.people_to_read_out(days), folder or shared_work_dir(spark, "reengagement-readout"))
+    return fu.outcomes(days, saved)
+
+
+def reengagement_test_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The follow-up test on one row: repeat rates, tested guardrail and ship decision."""
+    return fu.followup_readout(_followup_outcomes(spark, base_dir))
+
+
+def order_value_guardrail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap interval for the difference in mean order value between the test's groups."""
+    return fu.bootstrap_guardrail(_followup_outcomes(spark, base_dir))
+
+
+def category_reorder_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What people buy in their second order, by category of the first."""
+    return pt.category_reorder_prompts(spine_days(spark, base_dir), *_tables(spark, base_dir, "order_items", "products"))
+
+
+def reorder_prompt_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recent first-time buyers with the category to suggest and the day to do so."""
+    people = fu.recent_first_buyers(_history_by_category(spark, base_dir), keep=("first_category",))
+    return pt.reorder_prompt_list(people, category_reorder_prompts(spark, base_dir))
+
+
+def sequential_test_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card versus bank slip at five planned looks."""
+    days = history(spark, base_dir)
+    flags = rp.repeat_flags(days, keep=("first_ts",))
+    return sq.sequential_readout(flags, days.agg(F.max("day")).scalar())
+
+
+def return_time_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people ever return, and how fast."""
+    return fits.return_time_model(rt.second_order_times(history(spark, base_dir)))
+
+
+def segment_repeat_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeat rate by payment, state, category and order value, small segments drawn to the mean."""
+    by = ("first_payment_type", "first_state", "first_category", "value_quartile")
+    people = sg.with_value_quartile(_history_by_category(spark, base_dir))
+    flags = rp.repeat_flags(people, keep=by[1:])
+    return fits.segment_repeat_estimates(materialize(flags, "segment-flags"), by)
+
+
+def order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact percentiles of the amount paid per order, by payment type."""
+    shares = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
+    return rk.exact_percentiles(enrich_orders(spark, base_dir), "paid", shares, by="payment_type", count="orders")
