@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from ordersight.sources.outputs import materialize
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-WORDS_HELD = 1_000_000
+LETTER = "[A-Za-zÀ-ÿ]"
+WORDS_HELD = 300_000
 #: The letters by which words are told apart, the most telling first; others share some groups.
 LETTERS = "eantiorshldcumpgbfvwykxjqz"
 OTHER_GROUPS = 8
 BRANCH_WORDS = 20_000
-PAIRS_AT_A_TIME = 1_000_000
+PAIRS_AT_A_TIME = 100_000
 SURPLUS, DEFICIT = 1, 2
 
 
@@ -51,15 +51,15 @@ def count_words(docs: DataFrame, text: str = "text", min_length: int = 7, min_co
     def table(found: Counter) -> pa.RecordBatch:
         words: Counter = Counter()
         for word, n in found.items():
-            if len(word) >= min_length:
-                words[fold(word)] += n
+            words[fold(word)] += n
         return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
+        long_word = re.compile(f"{LETTER}{{{min_length},}}")
         for batch in batches:
             for value in batch.column(0):
-                found.update(WORD.findall(value.as_py() or ""))
+                found.update(long_word.findall(value.as_py() or ""))
                 if len(found) > WORDS_HELD:
                     yield table(found)
                     found.clear()
@@ -72,7 +72,8 @@ def count_words(docs: DataFrame, text: str = "text", min_length: int = 7, min_co
 def _letters(words: list[str]) -> np.ndarray:
     """The words' code points, a row each, filled up with zeros."""
     width = max(map(len, words), default=0) + 1
-    return np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width)
+    letters = np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width)
+    return letters.astype(np.uint8) if letters.max(initial=0) < 256 else letters
 
 
 def _group_counts(letters: np.ndarray) -> np.ndarray:
@@ -191,17 +192,23 @@ def near_words(words: DataFrame) -> DataFrame:
     levels = 3
     while BRANCH_WORDS * 8**levels < words.count() * 16:
         levels += 1
-    groups = ["".join(chr(c) for c in range(256) if chr(c).isalpha() and (LETTERS.find(chr(c)) if chr(c) in LETTERS else c) % levels == i) for i in range(levels)]
-    counts = [F.length(F.regexp_replace("word", f"[^{g}]+", "")) for g in groups]
-    # Where a branch has one letter more in a group than the word, the word visits it; the other way round would find the pair again.
-    moves = [[0] * levels]
-    moves += [[int(k == i) for k in range(levels)] for i in range(levels)]
-    moves += [[(k == i) - (k == j) for k in range(levels)] for i, j in combinations(range(levels), 2)]
-    branch = lambda move: F.array(*[c + m for c, m in zip(counts, move)])
-    places = F.explode(F.array(*map(branch, moves)))
-    own = F.array(*counts)
-    placed = words.select("word", "n", own.alias("own"), places.alias("branch")).where("forall(branch, x -> x >= 0)")
-    placed = placed.select("branch", "word", "n", (F.col("own") != F.col("branch")).alias("visits"))
+    # Where a branch has one letter more in a group than the word, the word visits it; the other
+    # way round would find the pair again.
+    unit = np.eye(levels, dtype=np.int32)
+    moves = [np.zeros(levels, np.int32), *unit, *(unit[i] - unit[j] for i, j in combinations(range(levels), 2))]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _group_counts(_letters(batch.column("word").to_pylist()))
+            groups = np.stack([counts[:, i::levels].sum(axis=1) for i in range(levels)], axis=1).astype(np.int32)
+            for move in moves:
+                able = np.flatnonzero((groups + move >= 0).all(axis=1))
+                branches = np.ascontiguousarray(groups[able] + move).view(f"S{4 * levels}").reshape(-1)
+                branch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * levels), len(able), [None, pa.py_buffer(branches)])
+                some = batch.select(["word", "n"]).take(pa.array(able))
+                yield pa.RecordBatch.from_arrays([branch.cast(pa.binary()), *some.columns, pa.array(np.full(len(able), bool(move.any())))], ["branch", "word", "n", "visits"])
+
+    placed = words.mapInArrow(place, "branch binary, word string, n long, visits boolean")
     return placed.groupBy("branch").applyInPandas(_near_in_branch, "word string, near string, near_n long")
 
 
