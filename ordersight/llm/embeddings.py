@@ -21,6 +21,7 @@ from ordersight.sources.outputs import materialize
 
 IN_BUCKET = 100
 BLOCK = 1_000
+ROWS_A_CALL = 5_000
 
 
 def tables_and_planes(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -38,8 +39,8 @@ def _buckets(unit: np.ndarray, tables: int, planes: int, seed: int) -> np.ndarra
     return signs @ (1 << np.arange(planes, dtype=np.int64))
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    x = np.stack(vectors.to_numpy()).astype(np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = np.stack(vectors).astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)  # keeps very large and very small vectors in range
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -83,34 +84,42 @@ def similar_vectors(
     members = rows.select("id", "same1", "same2")
     distinct = rows.where(F.col("same1").isNotNull()).groupBy("same1", "same2")
     distinct = materialize(distinct.agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector")), "vectors")
-    tables, planes = tables_and_planes(distinct.count(), threshold, recall)
+    vectors_found = distinct.count()
+    tables, planes = tables_and_planes(vectors_found, threshold, recall)
 
     def place(batches):
         for batch in batches:
             for _, part in batch.groupby(batch["vector"].map(len)):
-                found = _buckets(_unit(part["vector"]), tables, planes, seed)
+                found = _buckets(_unit(part["vector"].to_numpy()), tables, planes, seed)
                 yield pd.DataFrame({"id": part["id"], "n": part["n"], "vector": part["vector"], "buckets": list(found)})
 
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        unit = _unit(part["vector"])
-        ids, n, half = part["id"].to_numpy(), part["n"].to_numpy(), part["half"].to_numpy()
-        table = part["table"].iat[0]
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links in each of some buckets, or pairs of blocks of a bucket."""
+        rows = rows.sort_values("place", kind="stable")
+        columns = {c: rows[c].to_numpy() for c in ("id", "n", "half", "table", "low", "high")}
+        vectors, buckets = rows["vector"].to_numpy(), np.stack(rows["buckets"])
+        ends = np.append(np.flatnonzero(np.diff(rows["place"].to_numpy())) + 1, len(rows))
+        found = [np.zeros((3, 0), np.int64)]
+        for start, end in zip(np.append(0, ends[:-1]), ends):
+            if end - start > 1:
+                found.append(compare_bucket(vectors[start:end], buckets[start:end], **{c: x[start:end] for c, x in columns.items()}))
+        return pd.DataFrame(dict(zip(("id", "links", "root"), np.concatenate(found, axis=1))))
+
+    def compare_bucket(vectors, buckets, id, n, half, table, low, high) -> np.ndarray:
+        unit = _unit(vectors)
         near = unit @ unit.T >= threshold
         np.fill_diagonal(near, False)
-        if part["low"].iat[0] != part["high"].iat[0]:
+        if low[0] != high[0]:
             near &= half[:, None] != half[None, :]  # each half is compared with itself elsewhere
         a, b = np.nonzero(near)
-        buckets = _buckets(unit, table, planes, seed) if table else np.zeros((len(ids), 0))
-        seen = (buckets[a] == buckets[b]).any(axis=1)  # in an earlier table
+        seen = (buckets[a, : table[0]] == buckets[b, : table[0]]).any(axis=1)  # in an earlier table
         near[a[seen], b[seen]] = False
         linked = near.any(axis=1)
-        if not linked.any():
-            return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
-        near, ids = near[np.ix_(linked, linked)], ids[linked]
-        return pd.DataFrame({"id": ids, "links": near @ n[linked], "root": _roots(near, ids)})
+        near, id = near[np.ix_(linked, linked)], id[linked]
+        return np.stack([id, near @ n[linked], _roots(near, id)]) if len(id) else np.zeros((3, 0), np.int64)
 
     placed = distinct.select("id", "n", "vector").mapInPandas(place, "id long, n long, vector array<double>, buckets array<long>")
-    placed = placed.select("id", "n", "vector", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
+    placed = placed.select("id", "n", "vector", "buckets", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     placed = materialize(placed, "vector-buckets")
     bucket = ["size", "table", "bucket"]
     # A full bucket is cut into blocks, and every two blocks are compared in a task of their own.
@@ -119,7 +128,10 @@ def similar_vectors(
     placed = placed.withColumn("half", F.pmod(F.xxhash64("id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.withColumn("low", F.least("half", "other")).withColumn("high", F.greatest("half", "other"))
-    found = placed.groupBy(*bucket, "low", "high").applyInPandas(compare, "id long, links long, root long")
+    # Buckets are small and many, so each call takes some of them.
+    placed = placed.withColumn("place", F.xxhash64(*bucket, "low", "high"))
+    calls = F.pmod("place", F.lit(1 + vectors_found * tables // ROWS_A_CALL))
+    found = placed.groupBy("size", calls.alias("call")).applyInPandas(compare, "id long, links long, root long")
     found = materialize(found, "vector-links")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
