@@ -64,14 +64,21 @@ def common_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 of_task = np.frombuffer(counts.as_buffer(), np.uint8)
                 total[block] = total.get(block, 0) + of_task.astype(np.int64)
         arrays = [pa.array(total, pa.int32()), pa.array([t.astype("<i8").tobytes() for t in total.values()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(arrays, ["block", "counts"])
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array([int(t.sum()) for t in total.values()], pa.int64())], ["block", "counts", "total"])
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.frombuffer(c.as_buffer(), "<i8") for c in batch.column("counts")]
+            classes = [np.searchsorted(CLASS_LIMITS, c / max(4.0, mean)).astype(np.uint8).tobytes() for c in counts]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(classes, pa.binary())], ["block", "classes"])
 
     counted = docs.select(text).mapInArrow(count, "block int, counts binary").repartition("block")
-    blocks = {r.block: np.frombuffer(r.counts, "<i8") for r in counted.mapInArrow(add, "block int, counts binary").collect()}
-    if not blocks:
-        return np.zeros(1 << COUNTER_BITS, np.uint8)
-    counts = np.concatenate([blocks[b] for b in range(BLOCKS)])
-    return np.searchsorted(CLASS_LIMITS, counts / max(4.0, counts.mean())).astype(np.uint8)
+    counted = materialize(counted.mapInArrow(add, "block int, counts binary, total long"), "ngram-counts")
+    mean = (counted.agg(F.sum("total")).first()[0] or 0) / (1 << COUNTER_BITS)
+    classes = np.zeros((BLOCKS, (1 << COUNTER_BITS) // BLOCKS), np.uint8)
+    for block, of_block in counted.mapInArrow(classify, "block int, classes binary").toLocalIterator():
+        classes[block] = np.frombuffer(of_block, np.uint8)
+    return classes.reshape(-1)
 
 
 def _ranks(texts: pa.Array, size: int, classes: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -89,9 +96,9 @@ def _ranks(texts: pa.Array, size: int, classes: np.ndarray) -> Iterator[list[np.
         yield np.split(ranks[first], distinct[ends[:-1]]) if len(counts) else []
 
 
-def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
+def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)]).astype(kind)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
 
 
 def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) -> DataFrame:
@@ -128,8 +135,7 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
 
 
 def _segments(docs: DataFrame, size: int, classes, wanted: DataFrame) -> DataFrame:
-    """The n-grams of each document in ``wanted`` (id) by fragment of the global order, as
-    the low half of their places in it.
+    """The n-grams of each document in ``wanted`` (id) by fragment of the global order.
 
     A filter of fixed size keeps out most other documents before any work is done on them.
     """
@@ -149,12 +155,14 @@ def _segments(docs: DataFrame, size: int, classes, wanted: DataFrame) -> DataFra
             for part in _ranks(batch.column("text"), size, classes.value):
                 pieces = [p for r in part for p in np.split(r, np.searchsorted(r, bounds))]
                 owners = np.repeat(ids[at : at + len(part)], FRAGMENTS)
-                arrays = [pa.array(owners, pa.int64()), pa.array(np.tile(np.arange(FRAGMENTS), len(part)), pa.int32()), _lists(pieces, np.int32)]
+                arrays = [pa.array(owners, pa.int64()), pa.array(np.tile(np.arange(FRAGMENTS), len(part)), pa.int32()), _lists(pieces)]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "fragment", "ngrams"])
                 at += len(part)
 
-    segments = docs.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(cut, "id long, fragment int, ngrams array<int>")
-    return segments.where("size(ngrams) > 0")
+    segments = docs.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(cut, "id long, fragment int, ngrams array<long>")
+    segments = materialize(segments.where("size(ngrams) > 0"), "segments")
+    filter_bits.destroy()
+    return segments
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +208,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             pairs = pairs.where(may_link(*map(F.col, ("n_a", "n_b", "sketch_a", "sketch_b")), bits))
         pairs = materialize(pairs.select("a", "b", F.expr("n_a + n_b").alias("both")), "pairs")
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-        return materialize(_links(pairs, materialize(_segments(docs, size, classes, ids), "segments"), percent), "links")
+        return materialize(_links(pairs, _segments(docs, size, classes, ids), percent), "links")
 
     def groups_of(links: DataFrame) -> DataFrame:
         found = components(links).withColumnRenamed("node", "id")
@@ -222,20 +230,24 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     groups = groups_of(links)
 
-    def placed() -> DataFrame:
-        """The sets at each n-gram with their groups; strays are not in the pivot's."""
-        of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
-        rows = met.join(of_pivot, "pivot").join(groups, "id")
-        return rows.select("ngram", "id", "group", (F.col("group") != F.col("pivot_group")).alias("stray"))
+    # Strays are sets that are not in their pivot's group. Most sets meet one pivot again and again,
+    # and most n-grams have no stray, so both are settled before any n-gram is looked at in full.
+    of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
+    strays = met.select("id", "pivot").distinct().join(of_pivot, "pivot").join(groups, "id").where("group != pivot_group")
+    strays = met.join(materialize(strays.select("id", "pivot"), "strays"), ["id", "pivot"]).select("ngram", "id", F.lit(True).alias("stray"))
+    strays = materialize(strays, "placed-strays")
 
     # What is still apart is compared in full, strays with everyone that they met.
-    rows = placed().join(sets.select("id", "n", "sketch"), "id")
+    rows = met.join(strays.select("ngram").distinct(), "ngram").select("ngram", "id").join(strays, ["ngram", "id"], "left")
+    rows = rows.withColumn("stray", F.coalesce("stray", F.lit(False))).join(groups, "id").join(sets.select("id", "n", "sketch"), "id")
     a, b = rows.where("stray").alias("a"), rows.alias("b")
     apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.id") < F.col("b.id")))
     alike = may_link(*map(F.col, ("a.n", "b.n", "a.sketch", "b.sketch")), SKETCH_BITS)
     pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & apart & alike)
     more = linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
+    classes.destroy()  # all that reads it is stored
+
     found = components(links.union(more)).withColumnRenamed("node", "first_id")
     classes_of = sets.select("one", "two", "n", F.col("id").alias("first_id")).join(found, "first_id", "left")
     classes_of = classes_of.select("one", "two", "n", F.coalesce("component", "first_id").alias("component"))
