@@ -26,13 +26,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 NEVER = 1 << 60
-SLICE_CHARS = 4_000_000
-KNOWN_WORDS = 600_000
-KNOWN_PAIRS = 400_000
+SLICE_CHARS = 1_000_000
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 200_000
 #: Contractions, runs of letters, single digits, and runs of anything else but white space.
 PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -141,6 +140,12 @@ def _is_latin(text: str) -> bool:
         return False
 
 
+def _normalizer(definition: dict):
+    """The library's normaliser, loaded without the vocabulary, which takes much memory."""
+    empty = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps(definition | {"model": empty, "added_tokens": [], "post_processor": None})).normalizer
+
+
 class Codec:
     """Encodes and decodes whole texts with one tokenizer definition."""
 
@@ -151,7 +156,7 @@ class Codec:
         model = read["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.trie = WordTrie(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.normalizer = Tokenizer.from_str(definition).normalizer
+        self.normalizer = _normalizer(read)
         self.pieces = regex.compile(read["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
@@ -241,10 +246,25 @@ def decode(spark: SparkSession, tokens: Column, tokenizer_file: str) -> Column:
     return text(tokens)
 
 
-@F.arrow_udf(BinaryType())
 def token_bytes(tokens: pa.Array) -> pa.Array:
     """The tokens as little-endian unsigned 32-bit numbers, one after another."""
     values = np.ascontiguousarray(tokens.flatten().to_numpy(zero_copy_only=False), "<u4")
     ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()]) * 4
     whole = values.tobytes()
     return pa.array([whole[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
+
+def round_trip(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """A text's tokens, encoded once: their number ``n``, ``ids`` (the tokens as little-endian
+    unsigned 32-bit numbers) and ``text`` (what they decode to)."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+
+    @F.arrow_udf("struct<n: long, ids: binary, text: string>")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        codec = _codec(definition.value)
+        tokens = codec.encode(texts)
+        n = pc.list_value_length(tokens).cast(pa.int64())
+        return pa.StructArray.from_arrays([n, token_bytes(tokens), codec.decode(tokens).cast(pa.string())], ["n", "ids", "text"])
+
+    # Spark repeats a deterministic function for every field that is read.
+    return both_ways.asNondeterministic()(text)

@@ -68,12 +68,12 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's tokens and of the text that they decode to."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = _read(spark, folder, "documents").select("doc_id", bpe.encode(spark, F.col("text"), file).alias("tokens"))
+    docs = _read(spark, folder, "documents").select("doc_id", bpe.round_trip(spark, F.col("text"), file).alias("found"))
     return docs.select(
         "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(bpe.token_bytes("tokens"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("tokens"), file), 256).alias("decoded_sha256"),
+        F.col("found.n").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
 
 

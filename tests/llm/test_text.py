@@ -117,13 +117,14 @@ def test_tokens_match_the_library(spark):
     texts = ["".join(rng.choice(chars) for _ in range(rng.randrange(50))) for _ in range(1500)]
     texts += ["a" * 70, "hahaha!?!?", "x<|endoftext|>y", "<|endoftext", "We'll they'RE", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    tokens = docs.select("id", bpe.encode(spark, F.col("text"), file).alias("tokens"))
-    found = tokens.select("id", "tokens", bpe.decode(spark, F.col("tokens"), file).alias("text"), bpe.token_bytes("tokens").alias("raw"))
+    tokens = docs.select("id", bpe.encode(spark, F.col("text"), file).alias("tokens"), bpe.round_trip(spark, F.col("text"), file).alias("both"))
+    found = tokens.select("id", "tokens", bpe.decode(spark, F.col("tokens"), file).alias("text"), "both")
     library = Tokenizer.from_file(file)
     for r in found.collect():
         expected = library.encode(texts[r.id] or "", add_special_tokens=False).ids
         assert r.tokens == expected and r.text == library.decode(expected, skip_special_tokens=False)
-        assert bytes(r.raw) == b"".join(i.to_bytes(4, "little") for i in expected)
+        assert r.both.n == len(expected) and r.both.text == r.text
+        assert bytes(r.both.ids) == b"".join(i.to_bytes(4, "little") for i in expected)
 
 
 def test_language_of_texts_not_trained_on(spark):
