@@ -11,6 +11,8 @@ tokenizer definition is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR n
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,19 @@ from ordersight.llm.queries import MIX_WEIGHTS
 from ordersight.sources.outputs import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send fewer documents to Python at a time, which needs less memory where they are long. Holds
+    for what is stored inside the block."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +47,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that is known, with the language found; those without any
-    letter, or in no language by half a chance, go."""
+    letter, or in no language by half a chance, go. Without a single document whose language is
+    given there is nothing to learn from, which is an error."""
+    if docs.where("lang is not null and text is not null").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document has a language (lang) to learn from")
     model = language.train_language_model(docs)
     found = docs.withColumn("_found", language.identify(spark, F.col("text"), model))
     kept = found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
@@ -41,7 +59,8 @@ def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    found = jaccard.similar_documents(docs, size=5, percent=80)
+    with small_batches(spark):
+        found = jaccard.similar_documents(docs, size=5, percent=80)
     first = found.where("doc_id = component_id").select("doc_id").distinct()
     one_each = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one_each.unionByName(docs.where("doc_id is null"))
@@ -57,9 +76,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token sequence of every document."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    # Documents are long: with fewer at a time, Python workers and Arrow need less memory.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    return docs.select("doc_id", "lang", "source", bpe.encode(spark, F.col("text"), file).alias("tokens"))
+    found = docs.select("doc_id", "lang", "source", bpe.encode(spark, F.col("text"), file).alias("tokens"))
+    with small_batches(spark):
+        return materialize(found, "encoded")
 
 
 STAGES = [
