@@ -219,15 +219,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Most that share no more than that n-gram are told apart by the sketch folded to one number.
     brief = reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(SKETCH_BITS // 64)])
     ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n", "common", brief.alias("brief")).repartition("ngram")
-    pivot = F.min(F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")).alias("pivot")
+    of_set = F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), pivot, *members).where("sets > 1")
+    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), *members)
     # Where the very same sets meet at several n-grams, one of these will do.
-    shared = shared.groupBy("members1", "members2", "sets", "pivot").agg(F.min("ngram").alias("ngram"))
-    near = fits(F.col("n"), F.col("pivot.n"), F.bit_count(F.col("brief").bitwiseXOR(F.col("pivot.brief"))))
-    met = ngrams.join(shared, "ngram").select("ngram", "id", F.col("pivot.id").alias("pivot"), near.alias("near"))
-    met = materialize(met, "met")
-    links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    shared = shared.where("sets > 1").groupBy("members1", "members2", "sets", "pivot", "last").agg(F.min("ngram").alias("ngram"))
+    shared = materialize(shared.select("ngram", "sets", "pivot", "last"), "shared")
+
+    def near(n: str, brief: str) -> Column:
+        return fits(F.col(n), F.col("pivot.n"), F.bit_count(F.col(brief).bitwiseXOR(F.col("pivot.brief"))))
+
+    # Two that meet alone, mostly by chance, are a pair already; only larger groups need their members.
+    alone = shared.where((F.col("sets") == 2) & near("last.n", "last.brief")).select(F.col("pivot.id").alias("a"), F.col("last.id").alias("b"))
+    met = ngrams.join(shared.where("sets > 2").select("ngram", "pivot"), "ngram")
+    met = materialize(met.select("ngram", "id", F.col("pivot.id").alias("pivot"), near("n", "brief").alias("near")), "met")
+    links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(alone))
     groups = groups_of(links)
 
     def placed() -> DataFrame:

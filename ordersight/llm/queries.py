@@ -95,7 +95,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from archives that hold each payload once."""
     records = warc.page_records(_read(spark, folder, "pages"))
     archives = materialize(warc.write_archives(records, shared_work_dir(spark, "archives"), "2024-01-01T00:00:00Z"), "archive-list")
-    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return warc.read_archives(archives).select(
         number("record_id").alias("page_id"),
         "payload_bytes",

@@ -1,4 +1,4 @@
-"""Web archives (WARC 1.1) with Zstandard compression: one frame per record.
+"""Web archives (WARC 1.1; 1.0 is read too) with Zstandard compression: one frame per record.
 
 An archive starts with a skippable frame that holds the dictionary its records are
 compressed with. The reader loads it, then decodes frame by frame, so it needs memory for one
@@ -29,6 +29,7 @@ SKIPPABLE_DICTIONARY = 0x184D2A5D
 DICTIONARY_BYTES = 16 << 10
 TRAINED_ON = 64
 CHUNK = 1 << 20
+READ_VERSIONS = (b"WARC/1.0\r\n", VERSION)
 NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 RECORD_FIELDS = (
     "record_id string, record_type string, uri string, payload_bytes long, payload_digest string, refers_to string, payload binary"
@@ -62,31 +63,48 @@ def write_record(record_id: str, uri: str | None, date: str, payload: bytes, ref
     return VERSION + _headers(fields) + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _read_headers(lines: bytes) -> dict[str, str]:
+    """Header values by lower-case name; a line that starts with a blank goes on with the last."""
+    fields = {}
+    for line in re.sub(rb"\r\n[ \t]+", b" ", lines).decode("utf-8", "replace").split("\r\n"):
+        name, colon, value = line.partition(":")
+        if not colon:
+            raise ValueError(f"not a header: {line[:80]!r}")
+        fields[name.strip().lower()] = value.strip(" \t")
+    return fields
+
+
 def read_record(record: bytes) -> dict:
-    """Read and check one record; raises ValueError if it breaks the format."""
+    """Read and check one record of version 1.0 or 1.1; raises ValueError if it breaks the format.
+
+    The payload is what follows the HTTP headers or, in a record without any, the whole block.
+    """
     head, gap, rest = record.partition(b"\r\n\r\n")
-    if not record.startswith(VERSION) or not gap:
-        raise ValueError("no WARC 1.1 header")
-    fields = dict(line.split(": ", 1) for line in head[len(VERSION) :].decode("utf-8").split("\r\n"))
-    if missing := [k for k in NEEDED if k not in fields]:
+    if not record.startswith(READ_VERSIONS) or not gap:
+        raise ValueError("no WARC 1.0 or 1.1 header")
+    fields = _read_headers(head[len(VERSION) :])
+    if missing := [k for k in NEEDED if k.lower() not in fields]:
         raise ValueError(f"headers missing: {', '.join(missing)}")
-    length = int(fields["Content-Length"])
+    length = int(fields["content-length"])
     block, end = rest[:length], rest[length:]
     if len(block) != length or end != b"\r\n\r\n":
         raise ValueError(f"the block is not {length} bytes long")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = re.search(rb"\r\nContent-Length: (\d+)", http)
-    kind, digest = fields["WARC-Type"], fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    if kind == "response" and ((size and int(size[1]) != len(payload)) or (digest and payload_digest(payload) != digest)):
-        raise ValueError("the payload is not what its headers say")
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    size = re.search(rb"\r\nContent-Length:[ \t]*(\d+)", http, re.IGNORECASE)
+    kind, of_payload = fields["warc-type"].lower(), fields.get("warc-payload-digest", "")
+    digest = of_payload[5:].upper() if of_payload.lower().startswith("sha1:") else None
+    if kind == "response" and "warc-truncated" not in fields:
+        if (size and int(size[1]) != len(payload)) or (digest and payload_digest(payload) != digest):
+            raise ValueError("the payload is not what its headers say")
+    refers_to = fields.get("warc-refers-to")
     return {
-        "record_id": fields["WARC-Record-ID"].strip("<>"),
+        "record_id": fields["warc-record-id"].strip("<>"),
         "record_type": kind,
-        "uri": fields.get("WARC-Target-URI"),
+        "uri": fields.get("warc-target-uri"),
         "payload_bytes": int(size[1]) if size else len(payload),
-        "payload_digest": digest or None,
-        "refers_to": fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
-        "payload": payload if kind == "response" else None,
+        "payload_digest": digest,
+        "refers_to": refers_to and refers_to.strip("<>"),
+        "payload": None if kind == "revisit" else payload,
     }
 
 

@@ -94,6 +94,20 @@ def test_archive_starts_with_its_dictionary_and_damage_is_noticed():
             warc.read_record(damaged)
 
 
+def test_records_of_other_writers_are_read():
+    """Made-up records with the older version, other cases, a folded line and no blank after colons."""
+    block = b"HTTP/1.1 200 OK\r\ncontent-length:5\r\n\r\nhello"
+    head = "WARC/1.0\r\nwarc-type:response\r\nWarc-Record-Id: <urn:x:1>\r\nWARC-DATE: 2024-01-01T00:00:00Z\r\nX-Note: one\r\n two\r\n"
+    record = head.encode() + b"content-length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
+    found = warc.read_record(record)
+    assert (found["record_id"], found["record_type"], found["payload"], found["payload_bytes"]) == ("urn:x:1", "response", b"hello", 5)
+    about = record.replace(b"warc-type:response", b"WARC-Type: warcinfo").replace(block, b"x" * len(block))
+    assert warc.read_record(about)["payload"] == b"x" * len(block)
+    for damaged in (record.replace(b"1.0", b"0.9"), record.replace(b"hello", b"hell"), record.replace(b"length:5", b"length:4")):
+        with pytest.raises(ValueError):
+            warc.read_record(damaged)
+
+
 def test_vectors_match_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(8)
     base = rng.standard_normal((150, 16))
