@@ -19,6 +19,7 @@ They decide the order and so the speed, never which documents are linked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -38,6 +39,7 @@ CLASS_LIMITS = (1.25, 1.5, 2, 3, 5, 10, 100)
 RANK_BITS = 60
 FRAGMENTS = 8
 FILTER_BITS = 23
+SIZE_BANDS = 15
 SKETCH_BITS = 256
 WIDE_SKETCH_BITS = 4096
 
@@ -218,20 +220,27 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # are the most common, as the original of many altered copies has none that is its own.
     # Most that share no more than that n-gram are told apart by the sketch folded to one number.
     brief = reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(SKETCH_BITS // 64)])
-    ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n", "common", brief.alias("brief")).repartition("ngram")
+    # Sets that can be linked lie in the same band of sizes or in neighbouring ones.
+    band = F.pmod(F.floor(F.log("n") / (-math.log(percent / 100) * (1 + 1e-9))), F.lit(SIZE_BANDS)).cast("int")
+    ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n", "common", brief.alias("brief"), band.alias("band")).repartition("ngram")
     of_set = F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), *members)
+    # Four bits for each band count the sets in it; that holds for up to 15 sets.
+    in_bands = F.try_sum(F.expr("shiftleft(1L, 4 * band)")).alias("in_bands")
+    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), in_bands, *members)
     # Where the very same sets meet at several n-grams, one of these will do.
-    shared = shared.where("sets > 1").groupBy("members1", "members2", "sets", "pivot", "last").agg(F.min("ngram").alias("ngram"))
-    shared = materialize(shared.select("ngram", "sets", "pivot", "last"), "shared")
+    shared = shared.where("sets > 1").groupBy("members1", "members2", "sets", "pivot", "last", "in_bands").agg(F.min("ngram").alias("ngram"))
+    shared = materialize(shared.select("ngram", "sets", "pivot", "last", "in_bands"), "shared")
 
     def near(n: str, brief: str) -> Column:
         return fits(F.col(n), F.col("pivot.n"), F.bit_count(F.col(brief).bitwiseXOR(F.col("pivot.brief"))))
 
-    # Two that meet alone, mostly by chance, are a pair already; only larger groups need their members.
+    # Two that meet alone, mostly by chance, are a pair already. Larger groups need their members,
+    # apart from those in small groups that meet no other near their size.
     alone = shared.where((F.col("sets") == 2) & near("last.n", "last.brief")).select(F.col("pivot.id").alias("a"), F.col("last.id").alias("b"))
-    met = ngrams.join(shared.where("sets > 2").select("ngram", "pivot"), "ngram")
+    others = [F.expr(f"shiftright(in_bands, 4 * ((band + {k}) % {SIZE_BANDS})) & 15") for k in (0, 1, SIZE_BANDS - 1)]
+    larger = shared.where("sets > 2").withColumnRenamed("ngram", "at")
+    met = ngrams.join(larger, (F.col("ngram") == F.col("at")) & ((F.col("sets") > 15) | (sum(others) > 1)))
     met = materialize(met.select("ngram", "id", F.col("pivot.id").alias("pivot"), near("n", "brief").alias("near")), "met")
     links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(alone))
     groups = groups_of(links)
