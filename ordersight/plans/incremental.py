@@ -37,7 +37,8 @@ _CELLS = "cohort_month date, month_offset bigint, active bigint"
 _STAMP = "%Y%m%dT%H%M%S%f"
 
 
-def _runs(spark: SparkSession, state_dir: str) -> list[tuple[int, str, datetime]]:
+def committed_runs(spark: SparkSession, state_dir: str) -> list[tuple[int, str, datetime]]:
+    """Number, attempt and last load time of every complete run, in order."""
     out = []
     for name in list_names(spark, os.path.join(state_dir, "_runs")):
         run, attempt, stamp = name.split("-", 2)
@@ -45,12 +46,12 @@ def _runs(spark: SparkSession, state_dir: str) -> list[tuple[int, str, datetime]
     return sorted(out)
 
 
-def _part(state_dir: str, kind: str, run: int, attempt: str) -> str:
+def state_part(state_dir: str, kind: str, run: int, attempt: str) -> str:
     return os.path.join(state_dir, kind, f"run={run:08d}", f"attempt={attempt}")
 
 
 def _committed_activity(spark: SparkSession, state_dir: str) -> DataFrame:
-    paths = [_part(state_dir, "activity", r, a) for r, a, _ in _runs(spark, state_dir)]
+    paths = [state_part(state_dir, "activity", r, a) for r, a, _ in committed_runs(spark, state_dir)]
     if not paths:
         return spark.createDataFrame([], _ACTIVITY)
     return spark.read.schema(_ACTIVITY).parquet(*paths)
@@ -87,11 +88,11 @@ def cells_to_report(cells: DataFrame) -> DataFrame:
 
 def current_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """The retention report as of the last committed run."""
-    runs = _runs(spark, state_dir)
+    runs = committed_runs(spark, state_dir)
     if not runs:
         return cells_to_report(spark.createDataFrame([], _CELLS))
     run, attempt, _ = runs[-1]
-    return cells_to_report(spark.read.schema(_CELLS).parquet(_part(state_dir, "cells", run, attempt)))
+    return cells_to_report(spark.read.schema(_CELLS).parquet(state_part(state_dir, "cells", run, attempt)))
 
 
 def _zone_free(time: datetime) -> Column:
@@ -100,6 +101,25 @@ def _zone_free(time: datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def rows_loaded_since(orders: DataFrame, last: datetime | None, until: datetime | None = None) -> tuple[DataFrame, datetime | None]:
+    """The rows loaded after ``last`` and no later than ``until``, and the latest load time
+    among them, None if there are none."""
+    rows = orders
+    if last is not None:
+        rows = rows.filter(F.col("loaded_at") > _zone_free(last))
+    if until is not None:
+        rows = rows.filter(F.col("loaded_at") <= _zone_free(until))
+    latest = rows.agg(F.max("loaded_at")).first()[0]
+    if latest is None and last is None and until is None and not orders.isEmpty():
+        raise ValueError("shop_orders has no load times (loaded_at)")
+    return rows if latest is None else rows.filter(F.col("loaded_at") <= _zone_free(latest)), latest
+
+
+def mark_run(spark: SparkSession, state_dir: str, run: int, attempt: str, processed_to: datetime) -> None:
+    """Declare a run complete; all of its output must be written by then."""
+    touch(spark, os.path.join(state_dir, "_runs", f"{run:08d}-{attempt}-{processed_to.strftime(_STAMP)}"))
+
+
 def refresh_cohort_retention(
     spark: SparkSession,
     tables_dir: str,
@@ -110,25 +130,18 @@ def refresh_cohort_retention(
     """Process shop_orders rows loaded after the last committed run (and at or before
     ``until`` when given), merge them into the saved cells and commit; returns the
     refreshed report."""
-    runs = _runs(spark, state_dir)
+    runs = committed_runs(spark, state_dir)
     last = runs[-1][2] if runs else None
     run = runs[-1][0] + 1 if runs else 1
     orders = read_order_table(spark, tables_dir, "shop_orders")
     customers = read_order_table(spark, tables_dir, "customers")
-    new_rows = orders
-    if last is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") > _zone_free(last))
-    if until is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") <= _zone_free(until))
-    processed_to = new_rows.agg(F.max("loaded_at")).first()[0]
-    if processed_to is None and last is None and until is None and not orders.isEmpty():
-        raise ValueError("shop_orders has no load times (loaded_at)")
+    new_rows, processed_to = rows_loaded_since(orders, last, until)
     if processed_to is None:
         return current_report(spark, state_dir)
 
     new_act = kept_orders(new_rows, customers).select("person", month_start("ts").alias("order_month")).distinct()
     attempt = uuid.uuid4().hex
-    act_path = _part(state_dir, "activity", run, attempt)
+    act_path = state_part(state_dir, "activity", run, attempt)
     new_act.write.mode("errorifexists").parquet(act_path)
     new_act = spark.read.schema(_ACTIVITY).parquet(act_path)
 
@@ -140,7 +153,7 @@ def refresh_cohort_retention(
         .unionByName(_cells_of(before, max_offset).withColumn("active", -F.col("active")))
     )
     if runs:
-        prev = spark.read.schema(_CELLS).parquet(_part(state_dir, "cells", runs[-1][0], runs[-1][1]))
+        prev = spark.read.schema(_CELLS).parquet(state_part(state_dir, "cells", runs[-1][0], runs[-1][1]))
     else:
         prev = spark.createDataFrame([], _CELLS)
     merged = (
@@ -149,6 +162,6 @@ def refresh_cohort_retention(
         .agg(F.sum("active").cast("long").alias("active"))
         .filter(F.col("active") > 0)
     )
-    merged.write.mode("errorifexists").parquet(_part(state_dir, "cells", run, attempt))
-    touch(spark, os.path.join(state_dir, "_runs", f"{run:08d}-{attempt}-{processed_to.strftime(_STAMP)}"))
+    merged.write.mode("errorifexists").parquet(state_part(state_dir, "cells", run, attempt))
+    mark_run(spark, state_dir, run, attempt, processed_to)
     return current_report(spark, state_dir)
