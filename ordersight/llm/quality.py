@@ -11,6 +11,7 @@ Two judgements are made on every document, both with built-in functions only:
 
 Exact copies of a text count once, and a line that only near copies of one text share is no
 template, so a page that was crawled a thousand times, altered or not, keeps its content.
+Pages that add lines of their own to the same long notice are no copies, however few these are.
 Short lines may recur by chance, so their limit is a share of the host's texts. A long line
 on many different documents is a template however large the host is.
 """
@@ -72,6 +73,24 @@ def _marks(text: Column) -> Column:
     return F.transform(marks, lambda h: h.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
 
 
+def _texts_with_own_lines(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per frequent line, how many of its texts have lines beyond those that such texts share.
+
+    An altered copy has its altered lines in place of shared ones, so it has no more lines than
+    the copies share among them. A page that adds its own lines to a template has more. Texts
+    are grouped by the first and the last of their frequent lines, in the order of their keys:
+    seldom are both altered.
+    """
+    of_text = placed.groupBy("host", "text_key").agg(F.collect_list("line_key").alias("lines"))
+    ends = F.array_distinct(F.array(F.array_min("lines"), F.array_max("lines")))
+    grouped = of_text.select("host", "text_key", "lines", F.explode(ends).alias("end"))
+    shared = grouped.select("host", "end", F.explode("lines").alias("line_key")).distinct()
+    shared = shared.groupBy("host", "end").agg(F.count(F.lit(1)).alias("shared"))
+    most = grouped.select("host", "text_key", "end").join(shared, ["host", "end"]).groupBy("host", "text_key").agg(F.max("shared").alias("shared"))
+    has_own = most.join(sizes, "text_key").where("n_lines > shared").select("host", "text_key")
+    return placed.join(has_own, ["host", "text_key"]).groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("with_own"))
+
+
 def template_lines(
     docs: DataFrame,
     text: str = "text",
@@ -107,12 +126,19 @@ def template_lines(
     placed = texts.select(*own, F.explode(keys).alias("line_key")).join(frequent, ["host", "line_key"]).distinct()
     placed = materialize(placed, "frequent-lines")
 
-    marks = texts.select(F.xxhash64(text).alias("text_key"), _marks(F.col(text)).alias("marks")).distinct()
+    n_lines = F.size(F.array_distinct(F.transform(_lines(F.col(text)), lambda x: F.lower(strip(x))))).alias("n_lines")
+    marks = texts.select(F.xxhash64(text).alias("text_key"), _marks(F.col(text)).alias("marks"), n_lines).distinct()
+    marks = materialize(marks.join(placed, "text_key", "left_semi"), "marks")
     marked = placed.join(marks, "text_key").select("host", "line_key", "texts", "in_share", F.explode_outer("marks").alias("mark"))
     # (A plain explode would have Spark work out the marks twice, to leave out empty ones.)
     # Near copies bring few marks of their own, a fifteenth of their number at the most where
     # four fifths of their runs of five words are equal. Different documents bring one each.
     documents = marked.distinct().groupBy("host", "line_key", "texts", "in_share").agg((F.count(F.lit(1)) / MARKS).alias("documents"))
+    # Pages with little but a template look like near copies by their marks, not by their lines.
+    with_own = _texts_with_own_lines(placed, marks.select("text_key", "n_lines"))
+    documents = documents.join(with_own, ["host", "line_key"], "left")
+    own = F.when(2 * F.col("with_own") >= F.col("texts"), F.col("with_own"))
+    documents = documents.withColumn("documents", F.greatest("documents", own))
     different = F.col("documents") >= 3 + F.col("texts") / 8
     # Up to half of a document's marks may lie in the templates themselves, which all share.
     many = (F.col("texts") > max_documents) & (2 * F.col("documents") > max_documents)

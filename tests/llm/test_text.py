@@ -82,6 +82,20 @@ def test_near_copies_keep_their_lines_but_not_the_menu(spark):
     assert len(judged) == 240 and all(r.kept and r.clean_text == texts[r.document.doc_id] for r in judged)
 
 
+@pytest.mark.parametrize("own_words", [3, 15, 25])
+@pytest.mark.parametrize("notice_lines", [1, 12])
+def test_pages_with_little_but_a_notice_are_rejected(spark, own_words, notice_lines):
+    """Made-up pages: one notice of 300 words and a few words of their own."""
+    rng = random.Random(6)
+    notice = "\n".join(lines(rng, 300 // notice_lines) for _ in range(notice_lines))
+    own = [lines(rng, own_words, 5000) for _ in range(400)]
+    rows = [(i, f"{notice}\n{x}", "en", "site", "", 0) for i, x in enumerate(own)]
+    rows += [(i, lines(rng, 60), "en", "site", "", 0) for i in range(400, 600)]
+    judged = {r.document.doc_id: r for r in quality.judge_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(judged[i].clean_text == x and not judged[i].kept for i, x in enumerate(own))
+    assert all(judged[i].kept for i in range(400, 600))
+
+
 def test_a_licence_goes_from_a_large_host_but_a_short_heading_stays(spark):
     rng = random.Random(3)
     licence = "this text may be shared under the terms of the licence"
