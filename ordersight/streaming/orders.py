@@ -8,20 +8,20 @@ without losing a row. Keep that state in RocksDB
 
 Per-day counts are kept in Spark's state store. Monthly revenue needs each order's payments, so it is
 computed per micro-batch from the batch's orders and their payment rows only, committed
-through :mod:`ordersight.streaming.commits` and summed on read. Per-person repeat state
-is kept with ``applyInPandasWithState``. A restart resumes from the checkpoint and a
+through :mod:`ordersight.streaming.commits` and summed on read. Per-person repeat state is
+committed the same way: each micro-batch adds its people's two earliest orders, and the two
+earliest of all of them are a person's state. A restart resumes from the checkpoint and a
 replayed batch is never committed twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersight.functions.dates import calendar_days, month_start
 from ordersight.functions.numeric import money, money_double, round_half_away
@@ -62,13 +62,24 @@ def ingest_orders(orders: DataFrame, sink_dir: str, checkpoint_dir: str, trigger
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _kept_batch(batch: DataFrame, customers: DataFrame) -> DataFrame:
-    """Kept orders of one micro-batch, matched to their customer rows."""
+@contextmanager
+def _kept_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Kept orders of one micro-batch, held while it is processed: each use of a batch would
+    otherwise read its files and look up its copies again."""
     kept = batch.filter(
         F.col("order_status").isNotNull()
         & (F.col("order_status") != CANCELLED)
         & F.col("order_purchase_timestamp").isNotNull()
-    )
+    ).select("order_id", "customer_id", "order_purchase_timestamp")
+    kept.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _with_customers(kept: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders matched to their customer rows."""
     cust = customers.select("customer_id", "customer_unique_id", "customer_state").join(
         kept.select("customer_id").distinct(), "customer_id", "left_semi"
     ).dropDuplicates()
@@ -143,13 +154,14 @@ def monthly_revenue_stream(
     payments; only the batch's orders' payment rows are read and collapsed."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = _kept_batch(batch, customers).select("order_id", "order_purchase_timestamp")
-        pay = collapse_payments(payments.join(kept.select("order_id"), "order_id", "left_semi"))
-        monthly = kept.join(pay, "order_id", "left").groupBy(month_start("order_purchase_timestamp").alias("order_month")).agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(money("paid")).alias("revenue"),
-        )
-        commit_batch(monthly, batch_id, sink_dir)
+        with _kept_once(batch) as kept:
+            pay = collapse_payments(payments.join(kept.select("order_id"), "order_id", "left_semi"))
+            paid = _with_customers(kept, customers).join(pay, "order_id", "left")
+            monthly = paid.groupBy(month_start("order_purchase_timestamp").alias("order_month")).agg(
+                F.count(F.lit(1)).alias("orders"),
+                F.sum(money("paid")).alias("revenue"),
+            )
+            commit_batch(monthly, batch_id, sink_dir)
 
     return (
         drop_resent_copies(orders)
@@ -185,41 +197,21 @@ def monthly_revenue_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
-# Zone-free times travel through the state as microseconds since this instant.
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 # Per-person state: the two earliest orders seen so far, by (purchase time, order id).
-_PERSON_STATE = "t1 long, o1 string, t2 long, o2 string"
-_PERSON_OUT = "person string, first_order_id string, first_ts_us long, second_ts_us long"
-
-
-def _two_earliest_tracker():
-    """The per-person state function. It is built inside a function so that it travels
-    to the Python workers by value and needs no installed package there."""
-
-    def two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held: dict[str, int] = {}
-        if state.exists:
-            t1, o1, t2, o2 = state.get
-            held[o1] = t1
-            if o2 is not None:
-                held[o2] = t2
-        for pdf in batches:
-            # Per chunk, only the two earliest order ids not already held can enter; the
-            # first time seen for an id wins, as it would row by row.
-            fresh = pdf.loc[~pdf["order_id"].isin(list(held)), ["order_id", "ts_us"]].drop_duplicates("order_id")
-            fresh = fresh.sort_values(["ts_us", "order_id"], kind="stable").head(2)
-            for oid, ts in zip(fresh["order_id"], fresh["ts_us"]):
-                held[oid] = int(ts)
-            held = dict(sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2])
-        best = sorted(held.items(), key=lambda kv: (kv[1], kv[0]))[:2]
-        o1, t1 = best[0]
-        o2, t2 = best[1] if len(best) > 1 else (None, None)
-        state.update((t1, o1, t2, o2))
-        yield pd.DataFrame({"person": [key[0]], "first_order_id": [o1], "first_ts_us": [t1], "second_ts_us": [t2]})
-
-    return two_earliest
+PERSON_SCHEMA = "person string, order_id string, ts timestamp_ntz"
+
+
+def two_earliest_orders(orders: DataFrame) -> DataFrame:
+    """Each person's two earliest orders, one row per order; copies of an order count once.
+
+    Takes ``person``, ``order_id``, ``ts`` and possibly ``batch_id``. Applied to its own output
+    together with later orders, it gives the same rows as over all of them. A heavy buyer's
+    orders are cut to two in every task before they meet.
+    """
+    latest = [F.max("batch_id").alias("batch_id")] if "batch_id" in orders.columns else []
+    once = orders.groupBy("person", "order_id").agg(F.min("ts").alias("ts"), *latest)
+    place = F.row_number().over(Window.partitionBy("person").orderBy("ts", "order_id"))
+    return once.withColumn("_place", place).where("_place <= 2").drop("_place")
 
 
 def repeat_flags_stream(
@@ -234,60 +226,42 @@ def repeat_flags_stream(
 
     The state per person is only the two earliest orders seen, which is all the 90-day
     flag needs: the second order in time order is the earliest candidate for a repeat.
-    A later-arriving earlier order simply displaces them. Customers join the stream as
-    a reference table; the first order's payment type is looked up when the result is
-    read, so the payments table is not re-read for every micro-batch.
+    A later-arriving earlier order simply displaces them. Re-sent copies need no memory of
+    all order ids, since an order is among the two earliest once. The first order's payment
+    type is looked up when the result is read, so the payments table is not re-read for
+    every micro-batch.
     """
-    cust = customers.select("customer_id", F.col("customer_unique_id").alias("person")).dropDuplicates()
-    kept = orders.filter(
-        F.col("order_status").isNotNull()
-        & (F.col("order_status") != CANCELLED)
-        & F.col("order_purchase_timestamp").isNotNull()
-    )
-    rows = kept.join(cust, "customer_id", "inner").select(
-        "person",
-        "order_id",
-        F.timestamp_diff("MICROSECOND", _epoch(), F.col("order_purchase_timestamp")).alias("ts_us"),
-    )
-    updates = rows.groupBy("person").applyInPandasWithState(
-        _two_earliest_tracker(), _PERSON_OUT, _PERSON_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, batch_id, sink_dir)
+        with _kept_once(batch) as kept:
+            rows = _with_customers(kept, customers).select(
+                F.col("customer_unique_id").alias("person"), "order_id", F.col("order_purchase_timestamp").alias("ts")
+            )
+            commit_batch(two_earliest_orders(rows), batch_id, sink_dir)
 
     return (
-        updates.writeStream.foreachBatch(per_batch)
+        orders.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("update")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def _latest_per_person(parts: DataFrame) -> DataFrame:
-    latest = parts.groupBy("person").agg(
-        F.max_by(F.struct("first_order_id", "first_ts_us", "second_ts_us", "batch_id"), "batch_id").alias("s")
-    )
-    return latest.select("person", "s.first_order_id", "s.first_ts_us", "s.second_ts_us", "s.batch_id")
-
-
 def compact_repeat_flags(spark: SparkSession, sink_dir: str) -> int | None:
-    """Fold the committed per-person updates into one snapshot."""
-    return compact(spark, sink_dir, _PERSON_OUT, _latest_per_person)
+    """Fold the committed per-person orders into one snapshot."""
+    return compact(spark, sink_dir, PERSON_SCHEMA, two_earliest_orders)
 
 
 def repeat_flags_result(spark: SparkSession, sink_dir: str, payments: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Each person's latest committed state as first_payment_type and repeat_90d; the
-    payment rows of the first orders alone are collapsed."""
-    latest = _latest_per_person(read_committed(spark, sink_dir, _PERSON_OUT)).select(
-        "person", F.col("first_order_id").alias("order_id"), "first_ts_us", "second_ts_us"
+    """Each person's current state as first_payment_type and repeat_90d."""
+    people = two_earliest_orders(read_committed(spark, sink_dir, PERSON_SCHEMA).drop("batch_id")).groupBy("person").agg(
+        F.min(F.struct("ts", "order_id")).alias("first"),
+        F.when(F.count(F.lit(1)) == 2, F.max("ts")).alias("second_ts"),
     )
-    firsts = latest.select("order_id")
-    pay = collapse_payments(payments.join(firsts, "order_id", "left_semi")).select("order_id", "payment_type")
-    first_ts = F.timestamp_add("MICROSECOND", F.col("first_ts_us"), _epoch())
-    second_ts = F.timestamp_add("MICROSECOND", F.col("second_ts_us"), _epoch())
-    flag = F.when(calendar_days(first_ts, second_ts).between(0, horizon_days), 1).otherwise(0)
-    return latest.join(pay, "order_id", "left").select(
-        "person", F.col("payment_type").alias("first_payment_type"), flag.cast("int").alias("repeat_90d")
+    pay = collapse_payments(payments).select("order_id", "payment_type")
+    flag = F.when(calendar_days("first_ts", "second_ts").between(0, horizon_days), 1).otherwise(0)
+    return (
+        people.select("person", F.col("first.order_id").alias("order_id"), F.col("first.ts").alias("first_ts"), "second_ts")
+        .join(pay, "order_id", "left")
+        .select("person", F.col("payment_type").alias("first_payment_type"), flag.cast("int").alias("repeat_90d"))
     )

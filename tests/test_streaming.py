@@ -83,3 +83,13 @@ def test_monthly_and_flags_compaction(spark, scratch_dir):
              for r in so.repeat_flags_result(spark, flags_sink, t["order_payments"]).collect()}
     assert flags == {"A": ("credit_card", 1), "B": ("boleto", 1), "C": ("credit_card", 1),
                      "D": ("boleto", 0), "E": (None, 0)}
+
+
+def test_a_heavy_buyer_leaves_two_orders_a_batch(spark):
+    rows = spark.range(1000).selectExpr(
+        "concat('heavy', id div 1000) person", "string(id % 500) order_id", "timestamp_ntz'2024-01-01' + make_dt_interval(id % 500) ts", "id % 3 batch_id"
+    )
+    found = so.two_earliest_orders(rows.repartition(4))
+    assert [(r.order_id, r.ts.day) for r in found.orderBy("ts").collect()] == [("0", 1), ("1", 2)]
+    # Tasks cut the buyer's orders before they are sent to one.
+    assert found._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") == 2
