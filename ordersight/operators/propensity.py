@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.dates import calendar_days, month_offset
 from ordersight.functions.numeric import percent
 from ordersight.operators.experiments import CONTROL, TREATMENT
+from ordersight.sources.outputs import materialize
 
 _EDGE = 1e-12
 
@@ -53,7 +54,12 @@ def first_order_features(spine: DataFrame, horizon_days: int = 90, origin: str =
 def logistic_scores(
     feats: DataFrame, label: str, categoricals: list[str], numerics: list[str], max_iter: int
 ) -> DataFrame:
-    """Fit an unpenalised logistic regression and add its fitted probability as ``score``."""
+    """Fit an unpenalised logistic regression and add its fitted probability as ``score``.
+
+    The features are stored first: each stage of the fit, the scoring and any later pass over
+    the scores would otherwise work out everyone's order history again.
+    """
+    feats = materialize(feats, "features")
     ix = [f"_{c}_ix" for c in categoricals]
     vec = [f"_{c}_vec" for c in categoricals]
     pipeline = Pipeline(

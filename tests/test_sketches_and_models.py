@@ -62,3 +62,21 @@ def test_matched_effect_counts(spine):
     treated = spine.filter((F.col("order_seq") == 1) & (F.col("first_payment_type") == "credit_card")).count()
     assert 0 < out.matched_treated <= treated
     assert out.strata_used >= 1
+
+
+def test_people_are_worked_out_once_per_fit(spark, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "customers.parquet")).selectExpr(
+        "crc32(customer_id) % 7 = 0 returned", "customer_state", "double(crc32(customer_id) % 11) paid"
+    )
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    people = rows.selectExpr("double(returned) label", "customer_state", "paid").mapInArrow(
+        watched, "label double, customer_state string, paid double"
+    )
+    pr.logistic_scores(people, "label", ["customer_state"], ["paid"], max_iter=5).agg(F.avg("score")).collect()
+    assert seen.value == rows.count()
