@@ -1,8 +1,8 @@
 """Choosing where the order tables come from.
 
 Under a root folder, a real extract in ``data_real/`` is preferred over the fallback
-synthetic one in ``data/``. Within the chosen folder a database file (``orders.db``)
-is preferred over headed text folders (one per table), and those over Parquet.
+synthetic one in ``data/``. Within the chosen folder a database (``orders.db``, a
+SQLite file or a folder of them) is preferred over headed text folders (one per table), and those over Parquet.
 """
 
 from __future__ import annotations
