@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import round_half_away, rounded_percent
+from ordersight.sources.outputs import materialize
 
 
 def order_categories(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -26,11 +27,13 @@ def category_reorder_prompts(spine_days: DataFrame, items: DataFrame, products:
     (whether or not they came back), the exact median of days between the two orders, and the next
     category's rank by people. Takes the order spine with its ``day`` column.
 
-    The two orders' categories are paired within a person. Pairs are then counted per number of
-    days, so the median of a category in a third of all first orders is read from a short table.
+    The two orders' categories are stored, as three steps read them, and paired within a person.
+    Pairs are then counted per number of days, so the median of a category in a third of all first
+    orders is read from a short table.
     """
     orders = spine_days.where("order_seq <= 2").select("person", "order_seq", "order_id", "day")
-    bought = orders.join(order_categories(orders, items, products), "order_id")
+    bought = orders.join(order_categories(orders, items, products), "order_id").select("person", "order_seq", "day", "category")
+    bought = materialize(bought, "bought-categories")
     first = bought.where("order_seq = 1").select("person", F.col("day").alias("first_day"), "category")
     second = bought.where("order_seq = 2").select("person", "day", F.col("category").alias("next_category"))
     buyers = first.groupBy("category").agg(F.count(F.lit(1)).alias("buyers"))

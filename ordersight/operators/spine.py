@@ -152,7 +152,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         F.lag("day").over(ordered).alias("_prev_day"),
         F.count(F.lit(1)).over(group).alias("_n"),
         F.max("day").over(group).alias("_last_day"),
-        F.first(F.struct("ts", "order_id", "payment_type", "state", "paid")).over(
+        F.first(F.struct("ts", "order_id", "payment_type", "state", "paid", "order_status")).over(
             ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ).alias("_first"),
     )
@@ -199,6 +199,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         first.getField("state").alias("first_state"),
         first.getField("order_id").alias("first_order_id"),
         first.getField("paid").alias("first_paid"),
+        first.getField("order_status").alias("first_status"),
         F.lit(1).cast("long").alias("orders"),
         "day",
         F.when(F.col("_pos") > 1, F.col("_prev_day")).otherwise(F.col("_slice_prev_day")).alias("prev_order_day"),

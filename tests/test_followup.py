@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight.operators import followup
+from ordersight.operators import spine as sp
 from ordersight.plans import from_tables as ft
 
 PEOPLE = "person string, as_of_date date, first_order_date date, first_payment_type string, first_state string, arm string"
@@ -81,3 +82,13 @@ def test_prompts_match_plain_pairs(spark, data_root):
     assert prompts.count() == ft.reengagement_test_assignment(spark, tables).count()
     assert prompts.where("first_category is null and prompt_category is not null").count() == 0
     assert prompts.groupBy("first_category").agg(F.count_distinct("prompt_category").alias("n")).where("n > 1").count() == 0
+
+
+def test_prompt_list_numbers_the_orders_once(spark, data_root, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    by_day = followup.recent_first_buyers(ft.history(spark, tables)).select("person", "first_order_date").collect()
+    joined, enrich = [], sp.enrich_orders
+    monkeypatch.setattr(sp, "enrich_orders", lambda *args: joined.append(1) or enrich(*args))
+    listed = ft.reorder_prompt_list(spark, tables)
+    assert sorted(listed.select("person", "first_order_date").collect()) == sorted(by_day)
+    assert len(joined) == 1
