@@ -64,10 +64,8 @@ def test_matched_effect_counts(spine):
     assert out.strata_used >= 1
 
 
-def test_people_are_worked_out_once_per_fit(spark, data_root):
-    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "customers.parquet")).selectExpr(
-        "crc32(customer_id) % 7 = 0 returned", "customer_state", "double(crc32(customer_id) % 11) paid"
-    )
+def test_people_are_worked_out_once_per_fit(spark):
+    rows = spark.range(700).selectExpr("double(id % 7 = 0) label", "string(id % 5) state", "double(id % 11) paid")
     seen = spark.sparkContext.accumulator(0)
 
     def watched(batches):
@@ -75,8 +73,6 @@ def test_people_are_worked_out_once_per_fit(spark, data_root):
             seen.add(batch.num_rows)
             yield batch
 
-    people = rows.selectExpr("double(returned) label", "customer_state", "paid").mapInArrow(
-        watched, "label double, customer_state string, paid double"
-    )
-    pr.logistic_scores(people, "label", ["customer_state"], ["paid"], max_iter=5).agg(F.avg("score")).collect()
-    assert seen.value == rows.count()
+    people = rows.mapInArrow(watched, "label double, state string, paid double")
+    pr.logistic_scores(people, "label", ["state"], ["paid"], max_iter=5).agg(F.avg("score")).collect()
+    assert seen.value == 700
