@@ -13,8 +13,8 @@ task, however many orders they have. Instead:
 * only a person whose history crosses a slice boundary needs a correction, and each
   boundary cuts at most one person, so the corrections (orders on earlier slices, the
   last order day of the previous slice, the person's first order) come from at most two
-  rows per slice. That table is bounded by the partition count, not by the data, and is
-  small, so the optimizer may send them to every row without a shuffle.
+  rows per slice. That table is bounded by the partition count, not by the data, so it is
+  broadcast and the numbered orders meet it without a shuffle.
 
 The order number is the slice's base count plus the position within the slice, which
 equals ``row_number()`` over the person ordered by (ts, order_id).
@@ -166,7 +166,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         F.min("person").alias("_lo"), F.max("person").alias("_hi"), F.bool_or(F.col("person").isNull()).alias("_null")
     )
     at_end = heads["person"].isin(ends["_lo"], ends["_hi"]) | (heads["person"].isNull() & ends["_null"])
-    edge = heads.join(ends, (heads["_slice"] == ends["_slice"]) & at_end).select(heads["*"])
+    edge = heads.join(F.broadcast(ends), (heads["_slice"] == ends["_slice"]) & at_end).select(heads["*"])
     across = Window.partitionBy("person").orderBy("_slice")
     fixes = edge.select(
         F.col("_slice").alias("_fix_slice"),
@@ -178,7 +178,7 @@ def spine_with_days(enriched: DataFrame, materialize: bool = True, slices: int |
         ),
     )
     s = numbered.join(
-        fixes,
+        F.broadcast(fixes),
         (numbered["_slice"] == fixes["_fix_slice"]) & numbered["person"].eqNullSafe(fixes["_fix_person"]),
         "left",
     )

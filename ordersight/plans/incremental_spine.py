@@ -36,12 +36,27 @@ _SPINE = (
     "order_month date, order_seq bigint, first_ts timestamp_ntz, cohort_month date, first_payment_type string, first_state string"
 )
 _CURRENT = "bucket int, buckets int, run int, attempt string"
+FILTER_BITS = 26
 
 
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("person"), F.lit(buckets)).cast("int")
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others.
+
+    A filter of fixed size is sent to all rows, so that most of the others never enter a shuffle.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(1 << FILTER_BITS)) + 1
+    place = F.bitmap_bit_position(bit).cast("int")
+    block = F.bitmap_bucket_number(bit)
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place.cast("long")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(blocks), block == F.col("_block"))
+    return found.where(F.getbit(byte, place % 8) == 1).select(rows.columns)
+
+
 def stored_buckets(spark: SparkSession, state_dir: str) -> dict[int, tuple[int, int, str]]:
     """For each bucket that has orders: the number of buckets, and the run and attempt that
     wrote its newest version. There are no more entries than buckets."""
@@ -82,16 +97,22 @@ def refresh_order_spine(
     buckets = next((n for n, _, _ in stored.values()), buckets)
 
     # Only the customers and payments of the new orders are shuffled, not the whole tables.
-    customers = read_order_table(spark, tables_dir, "customers").join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
-    payments = read_order_table(spark, tables_dir, "order_payments").join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    def of_new_orders(table: str, key: str) -> DataFrame:
+        likely = _likely_among(read_order_table(spark, tables_dir, table), orders, key)
+        # An inner join: the optimizer would do a semi-join before the filter.
+        return likely.join(orders.select(key).distinct(), key)
+
+    customers, payments = of_new_orders("customers", "customer_id"), of_new_orders("order_payments", "order_id")
     new = materialize(enrich_orders(orders, customers, payments).withColumn("bucket", _bucket(buckets)), "new-orders")
     touched = {r.bucket for r in new.select("bucket").distinct().collect()}
 
     before = _read(spark, state_dir, {b: at for b, at in stored.items() if b in touched})
-    people = new.select(F.col("person").alias("touched")).distinct()
-    is_touched = F.col("person").eqNullSafe(F.col("touched"))
-    theirs = before.join(people, is_touched, "left_semi").select(ENRICHED_COLUMNS).union(new.select(ENRICHED_COLUMNS))
-    after = order_spine(theirs.distinct()).union(before.join(people, is_touched, "left_anti")).withColumn("bucket", _bucket(buckets))
+    people = new.select(F.col("person").alias("_person"), F.lit(True).alias("touched")).distinct()
+    # Stored, as the touched and the other people's orders are read at different times.
+    before = materialize(before.join(people, F.col("person").eqNullSafe(F.col("_person")), "left").drop("_person"), "marked-orders")
+    theirs = before.where("touched").select(ENRICHED_COLUMNS).union(new.select(ENRICHED_COLUMNS))
+    others = before.where("touched is null").select(SPINE_COLUMNS)
+    after = order_spine(theirs.distinct()).union(others).withColumn("bucket", _bucket(buckets))
     # Ranges keep a bucket in few files and cut one with a very heavy buyer into several.
     after.repartitionByRange("bucket", "order_id").write.partitionBy("bucket").parquet(state_part(state_dir, "parts", run, attempt))
 

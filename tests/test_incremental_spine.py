@@ -55,3 +55,12 @@ def test_loads_add_up_to_a_full_run(spark, tables, monkeypatch):
 
 def test_a_folder_without_runs_is_an_empty_spine(spark, scratch_dir):
     assert inc.current_spine(spark, scratch_dir).where(F.lit(True)).count() == 0
+
+
+def test_most_rows_of_other_orders_stay_out_of_the_shuffle(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"), F.lit(1).alias("payment_sequential"))
+    wanted = rows.where("order_id % 100 = 0")
+    found = inc._likely_among(rows, wanted, "order_id")
+    assert found.columns == rows.columns
+    assert found.join(wanted, "order_id", "left_semi").count() == 200
+    assert found.count() < 220

@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordersight.operators import spine as sp
+from tests.fixtures import edge_tables
 
 
 def test_heavy_buyer_numbering(spark):
@@ -94,3 +95,16 @@ def test_hot_person_on_one_day_spans_slices(spark):
     cols = ["order_id", "order_seq", "prev_order_day", "first_payment_type", "first_ts"]
     assert got.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_numbered_orders_meet_the_corrections_without_a_shuffle(spark):
+    tables = edge_tables(spark)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    enriched = sp.enrich_orders(tables["shop_orders"], tables["customers"], tables["order_payments"])
+    spark.conf.set(limit, "-1")  # as if every table were large
+    try:
+        plan = sp.order_spine(enriched)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
