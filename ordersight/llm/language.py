@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 FEATURE_BITS = 15
 LONGEST = 3
-SLICE_CHARS = 500_000
+SLICE_CHARS = 100_000
 UNKNOWN = "und"
 
 
