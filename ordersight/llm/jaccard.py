@@ -245,14 +245,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(alone))
     groups = groups_of(links)
 
-    def placed() -> DataFrame:
-        """The sets at each n-gram with their groups; strays are not in the pivot's."""
-        of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
-        rows = met.join(of_pivot, "pivot").join(groups, "id")
-        return rows.select("ngram", "id", "group", (F.col("group") != F.col("pivot_group")).alias("stray"))
+    # The sets at each n-gram with their groups; strays are not in the pivot's. Stored, as both
+    # sides of the comparison read them.
+    of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
+    stray = (F.col("group") != F.col("pivot_group")).alias("stray")
+    placed = materialize(met.join(of_pivot, "pivot").join(groups, "id").select("ngram", "id", "group", stray), "placed")
 
     # What is still apart is compared in full, strays with everyone that they met.
-    rows = placed().join(sets.select("id", "n", "sketch"), "id")
+    rows = placed.join(sets.select("id", "n", "sketch"), "id")
     a, b = rows.where("stray").alias("a"), rows.alias("b")
     apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.id") < F.col("b.id")))
     alike = may_link(*map(F.col, ("a.n", "b.n", "a.sketch", "b.sketch")), SKETCH_BITS)
