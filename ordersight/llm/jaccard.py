@@ -7,9 +7,12 @@ documents is counted in every fragment separately and summed per pair.
 Which pairs to count:
 
 * Documents with equal sets of n-grams are one document from the start.
-* Two sets that are similar enough share an n-gram among their first few in the global order,
-  so a document meets others only there. Common n-grams come last and seldom count.
-* Those who meet at an n-gram are first compared with one of them. That links nearly all
+* Hashing deals the n-grams of a set into more parts than there are n-grams by which two similar
+  sets can differ. At least one part is then the same in both, and a document meets others only
+  at equal parts. These hold several n-grams each, so documents that have a passage or a
+  few n-grams in common seldom meet, however many they are. Parts of few or common n-grams come
+  last and seldom count. Short texts meet at single n-grams, the first few in the global order.
+* Those who meet at a part are first compared with one of them. That links nearly all
   copies, however many they are, without listing their pairs. Only documents that still
   belong to different components are then compared with each other.
 
@@ -25,11 +28,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import components
-from ordersight.llm.shingles import shingle_hashes
+from ordersight.llm.shingles import mix, shingle_hashes
 from ordersight.sources.outputs import materialize
 
 COUNTER_BITS = 22
@@ -40,7 +43,10 @@ RANK_BITS = 60
 FRAGMENTS = 8
 FILTER_BITS = 23
 SIZE_BANDS = 15
-SKETCH_BITS = 256
+#: Smaller sets, and all where a lower similarity will do, have too few n-grams for each part.
+LEAST_IN_PARTS = 32
+LEAST_PERCENT_IN_PARTS = 78
+SKETCH_BITS = 1024
 WIDE_SKETCH_BITS = 4096
 
 
@@ -98,14 +104,45 @@ def _ranks(texts: pa.Array, size: int, classes: np.ndarray) -> Iterator[list[np.
         yield np.split(ranks[first], distinct[ends[:-1]]) if len(counts) else []
 
 
+def _marks(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """Numbers of which any two sets that are similar enough have one in common.
+
+    The larger set of a pair decides into how many parts both are dealt: as many for all sizes up
+    to the next power of two. So a set close below such a power has marks for either number.
+
+    Sets that differ in d n-grams have all but d parts in common, or more. If all sets rank their
+    parts by the same rule, the first common one is among the first d + 1 of both.
+    """
+    n, in_parts = len(ngrams), percent >= LEAST_PERCENT_IN_PARTS
+    most = 100 * n // percent  # the size of the largest set that is similar enough
+
+    def apart(both: int) -> int:
+        """In how many n-grams similar sets can differ that have so many together."""
+        return (100 - percent) * both // (100 + percent)
+
+    marks = [] if in_parts and n >= LEAST_IN_PARTS else [ngrams[: n + 1 - -(-percent * n // 100)]]
+    hashes = mix(ngrams.astype(np.uint64))
+    rarity = 16.0 ** -(ngrams >> RANK_BITS)  # altered copies meet seldom: what is their own counts most
+    for bits in range(max(n, LEAST_IN_PARTS).bit_length(), most.bit_length() + 1) if in_parts else ():
+        largest = (1 << bits) - 1
+        parts = apart(2 * largest) + 1
+        part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        sums = np.arange(parts, dtype=np.uint64) + np.uint64(bits << 32)
+        np.add.at(sums, part, hashes)
+        found = mix(sums)
+        rare = np.bincount(part, rarity, parts)
+        marks.append(found[np.lexsort((found, -rare))[: apart(n + min(most, largest)) + 1]].view(np.int64))
+    return np.concatenate(marks)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
 
 
 def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) -> DataFrame:
-    """Per document the size of its set, two hashes of it, how common its n-grams are, the
-    first of them and two sketches.
+    """Per document the size of its set, two hashes of it, how common its n-grams are, its marks
+    and two sketches.
 
     Each n-gram of the document turns over one bit of a sketch. Two sketches therefore differ
     in no more bits than the sets do in n-grams.
@@ -116,7 +153,7 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, common, first, narrow, wide = [], [], [], [], [], [], []
+            n, one, two, common, marks, narrow, wide = [], [], [], [], [], [], []
             for part in _ranks(batch.column("text"), size, classes.value):
                 for r in part:
                     n.append(len(r))
@@ -124,15 +161,15 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
                     one.append(int(mixed.sum()))
                     two.append(int(((mixed ^ (mixed >> 32)) * 0x1C69B3F74AC4AE35).sum()))
                     common.append(int((r >> RANK_BITS).sum()) * 1000 // max(1, len(r)))
-                    first.append(r[: len(r) + 1 - -(-percent * len(r) // 100)])
+                    marks.append(_marks(r, percent))
                     narrow.append(sketch(r, SKETCH_BITS))
                     wide.append(sketch(r, WIDE_SKETCH_BITS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two, common)), *map(_lists, (first, narrow, wide))],
-                ["id", "n", "one", "two", "common", "first", "sketch", "wide"],
+                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two, common)), *map(_lists, (marks, narrow, wide))],
+                ["id", "n", "one", "two", "common", "marks", "sketch", "wide"],
             )
 
-    fields = "id long, n long, one long, two long, common long, first array<long>, sketch array<long>, wide array<long>"
+    fields = "id long, n long, one long, two long, common long, marks array<long>, sketch array<long>, wide array<long>"
     return docs.select("id", "text").mapInArrow(sign, fields)
 
 
@@ -191,7 +228,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = spark.sparkContext.broadcast(common_classes(docs, "text", size))
     signed = materialize(_signatures(docs, "text", size, percent, classes), "signatures")
     sets = signed.where("n > 0 and id is not null").groupBy("one", "two", "n")
-    sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("common", "first", "sketch", "wide")]), "sets")
+    sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("common", "marks", "sketch", "wide")]), "sets")
 
     def may_link(n_a: Column, n_b: Column, a: Column, b: Column, bits: int) -> Column:
         """Whether neither the sizes nor the sketches of two sets rule out a link."""
@@ -216,21 +253,24 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found = components(links).withColumnRenamed("node", "id")
         return materialize(sets.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("group")), "groups")
 
-    # Every set meets one other, the pivot, at each of its first n-grams: the one whose n-grams
-    # are the most common, as the original of many altered copies has none that is its own.
-    # Most that share no more than that n-gram are told apart by the sketch folded to one number.
+    # Every set meets one other, the pivot, at each of its marks: the one whose n-grams are the
+    # most common, as the original of many altered copies has none that is its own.
+    # Most that share no more than that mark are told apart by the sketch folded to one number.
     brief = reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(SKETCH_BITS // 64)])
     # Sets that can be linked lie in the same band of sizes or in neighbouring ones.
     band = F.pmod(F.floor(F.log("n") / (-math.log(percent / 100) * (1 + 1e-9))), F.lit(SIZE_BANDS)).cast("int")
-    ngrams = sets.select(F.explode("first").alias("ngram"), "id", "n", "common", brief.alias("brief"), band.alias("band")).repartition("ngram")
+    marks = sets.select(F.explode("marks").alias("mark"), "id", "n", "common", brief.alias("brief"), band.alias("band"))
+    # Most marks belong to a single set and go at once.
+    marks = marks.withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).where("sets > 1").drop("sets")
+    marks = materialize(marks, "marks")
     of_set = F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
     # Four bits for each band count the sets in it; that holds for up to 15 sets.
     in_bands = F.try_sum(F.expr("shiftleft(1L, 4 * band)")).alias("in_bands")
-    shared = ngrams.groupBy("ngram").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), in_bands, *members)
-    # Where the very same sets meet at several n-grams, one of these will do.
-    shared = shared.where("sets > 1").groupBy("members1", "members2", "sets", "pivot", "last", "in_bands").agg(F.min("ngram").alias("ngram"))
-    shared = materialize(shared.select("ngram", "sets", "pivot", "last", "in_bands"), "shared")
+    shared = marks.groupBy("mark").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), in_bands, *members)
+    # Where the very same sets meet at several marks, one of these will do.
+    shared = shared.groupBy("members1", "members2", "sets", "pivot", "last", "in_bands").agg(F.min("mark").alias("mark"))
+    shared = materialize(shared.select("mark", "sets", "pivot", "last", "in_bands"), "shared")
 
     def near(n: str, brief: str) -> Column:
         return fits(F.col(n), F.col("pivot.n"), F.bit_count(F.col(brief).bitwiseXOR(F.col("pivot.brief"))))
@@ -239,24 +279,24 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # apart from those in small groups that meet no other near their size.
     alone = shared.where((F.col("sets") == 2) & near("last.n", "last.brief")).select(F.col("pivot.id").alias("a"), F.col("last.id").alias("b"))
     others = [F.expr(f"shiftright(in_bands, 4 * ((band + {k}) % {SIZE_BANDS})) & 15") for k in (0, 1, SIZE_BANDS - 1)]
-    larger = shared.where("sets > 2").withColumnRenamed("ngram", "at")
-    met = ngrams.join(larger, (F.col("ngram") == F.col("at")) & ((F.col("sets") > 15) | (sum(others) > 1)))
-    met = materialize(met.select("ngram", "id", F.col("pivot.id").alias("pivot"), near("n", "brief").alias("near")), "met")
+    larger = shared.where("sets > 2").withColumnRenamed("mark", "at")
+    met = marks.join(larger, (F.col("mark") == F.col("at")) & ((F.col("sets") > 15) | (sum(others) > 1)))
+    met = materialize(met.select("mark", "id", F.col("pivot.id").alias("pivot"), near("n", "brief").alias("near")), "met")
     links = linked(met.where("near and id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(alone))
     groups = groups_of(links)
 
-    # The sets at each n-gram with their groups; strays are not in the pivot's. Stored, as both
+    # The sets at each mark with their groups; strays are not in the pivot's. Stored, as both
     # sides of the comparison read them.
     of_pivot = groups.select(F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
     stray = (F.col("group") != F.col("pivot_group")).alias("stray")
-    placed = materialize(met.join(of_pivot, "pivot").join(groups, "id").select("ngram", "id", "group", stray), "placed")
+    placed = materialize(met.join(of_pivot, "pivot").join(groups, "id").select("mark", "id", "group", stray), "placed")
 
     # What is still apart is compared in full, strays with everyone that they met.
     rows = placed.join(sets.select("id", "n", "sketch"), "id")
     a, b = rows.where("stray").alias("a"), rows.alias("b")
     apart = (F.col("a.group") != F.col("b.group")) & (~F.col("b.stray") | (F.col("a.id") < F.col("b.id")))
     alike = may_link(*map(F.col, ("a.n", "b.n", "a.sketch", "b.sketch")), SKETCH_BITS)
-    pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & apart & alike)
+    pairs = a.join(b, (F.col("a.mark") == F.col("b.mark")) & apart & alike)
     more = linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
     classes.destroy()  # all that reads it is stored
