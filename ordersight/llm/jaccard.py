@@ -140,6 +140,24 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
 
 
+def _name(ngrams: np.ndarray) -> tuple[int, int, int]:
+    """The size of a set and two hashes of it, which tell it from all others."""
+    mixed = (ngrams ^ (ngrams >> 29)) * 0x3C79AC492BA7B653
+    return len(ngrams), int(mixed.sum()), int(((mixed ^ (mixed >> 32)) * 0x1C69B3F74AC4AE35).sum())
+
+
+def _names(docs: DataFrame, size: int, classes) -> DataFrame:
+    """Per document the size of its set and two hashes of it."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [_name(r) for part in _ranks(batch.column("text"), size, classes.value) for r in part]
+            columns = np.array(names, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, columns)], ["id", "n", "one", "two"])
+
+    return docs.select("id", "text").mapInArrow(name, "id long, n long, one long, two long")
+
+
 def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) -> DataFrame:
     """Per document the size of its set, two hashes of it, how common its n-grams are, its marks
     and two sketches.
@@ -153,19 +171,17 @@ def _signatures(docs: DataFrame, text: str, size: int, percent: int, classes) ->
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, common, marks, narrow, wide = [], [], [], [], [], [], []
+            names, common, marks, narrow, wide = [], [], [], [], []
             for part in _ranks(batch.column("text"), size, classes.value):
                 for r in part:
-                    n.append(len(r))
-                    mixed = (r ^ (r >> 29)) * 0x3C79AC492BA7B653
-                    one.append(int(mixed.sum()))
-                    two.append(int(((mixed ^ (mixed >> 32)) * 0x1C69B3F74AC4AE35).sum()))
+                    names.append(_name(r))
                     common.append(int((r >> RANK_BITS).sum()) * 1000 // max(1, len(r)))
                     marks.append(_marks(r, percent))
                     narrow.append(sketch(r, SKETCH_BITS))
                     wide.append(sketch(r, WIDE_SKETCH_BITS))
+            columns = np.array(names, np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (n, one, two, common)), *map(_lists, (marks, narrow, wide))],
+                [batch.column("id"), *map(pa.array, columns), pa.array(common, pa.int64()), *map(_lists, (marks, narrow, wide))],
                 ["id", "n", "one", "two", "common", "marks", "sketch", "wide"],
             )
 
@@ -226,8 +242,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     classes = spark.sparkContext.broadcast(common_classes(docs, "text", size))
-    signed = materialize(_signatures(docs, "text", size, percent, classes), "signatures")
-    sets = signed.where("n > 0 and id is not null").groupBy("one", "two", "n")
+    # Marks take nearly as much room as the texts, so only those of distinct sets are stored.
+    named = materialize(_names(docs, size, classes), "names")
+    sets = _signatures(docs, "text", size, percent, classes).where("n > 0 and id is not null").groupBy("one", "two", "n")
     sets = materialize(sets.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("common", "marks", "sketch", "wide")]), "sets")
 
     def may_link(n_a: Column, n_b: Column, a: Column, b: Column, bits: int) -> Column:
@@ -259,12 +276,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     brief = reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(SKETCH_BITS // 64)])
     # Sets that can be linked lie in the same band of sizes or in neighbouring ones.
     band = F.pmod(F.floor(F.log("n") / (-math.log(percent / 100) * (1 + 1e-9))), F.lit(SIZE_BANDS)).cast("int")
-    marks = sets.select(F.explode("marks").alias("mark"), "id", "n", "common", brief.alias("brief"), band.alias("band"))
-    # Most marks belong to a single set and go at once.
-    marks = marks.withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).where("sets > 1").drop("sets")
-    marks = materialize(marks, "marks")
+    marks = sets.select(F.explode("marks").alias("mark"), "id")
+    # Most marks belong to a single set and go at once. Only the others need to know more of their sets.
+    marks = marks.withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).where("sets > 1").select("mark", "id").distinct()
+    marks = materialize(marks.join(sets.select("id", "n", "common", brief.alias("brief"), band.alias("band")), "id"), "marks")
     of_set = F.struct((-F.col("common")).alias("rare"), F.xxhash64("id").alias("h"), "id", "n", "brief")
-    members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
+    members = [F.bit_xor(F.xxhash64("id", "n", "brief", F.lit(i))).alias(f"members{i}") for i in (1, 2)]
     # Four bits for each band count the sets in it; that holds for up to 15 sets.
     in_bands = F.try_sum(F.expr("shiftleft(1L, 4 * band)")).alias("in_bands")
     shared = marks.groupBy("mark").agg(F.count("*").alias("sets"), F.min(of_set).alias("pivot"), F.max(of_set).alias("last"), in_bands, *members)
@@ -304,7 +321,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = components(links.union(more)).withColumnRenamed("node", "first_id")
     classes_of = sets.select("one", "two", "n", F.col("id").alias("first_id")).join(found, "first_id", "left")
     classes_of = classes_of.select("one", "two", "n", F.coalesce("component", "first_id").alias("component"))
-    with_key = signed.select("id", "n", *[F.when(F.col("id").isNotNull(), F.col(c)).alias(c) for c in ("one", "two")])
+    with_key = named.select("id", "n", *[F.when(F.col("id").isNotNull(), F.col(c)).alias(c) for c in ("one", "two")])
     return with_key.join(classes_of, ["one", "two", "n"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -11,6 +11,8 @@ broadcast joins from runtime sizes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,20 @@ MIB = 1024 * 1024
 MOST_PARTITIONS = 50_000
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting another value for what is stored inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def input_bytes(spark: SparkSession, *paths: str) -> int:
     """Total size of the files under ``paths``."""
     jvm = spark.sparkContext._jvm

@@ -1,9 +1,11 @@
 """The similarity join does no step twice, misses no pair and compares few that are not alike."""
 
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight.llm import jaccard
 
@@ -74,3 +76,34 @@ def test_sketches_tell_altered_copies_apart(spark, monkeypatch):
         for b in sets[: sets.index(a)]:
             differ = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a.sketch, b.sketch))
             assert 180 * differ > 20 * (a.n + b.n)
+
+
+def test_marks_are_stored_once(spark, monkeypatch):
+    """They take nearly as much room as the texts."""
+    docs = spark.createDataFrame([(i, f"made up text number {i // 2} of a few") for i in range(8)], "doc_id long, text string")
+    stored = stored_tables(monkeypatch)
+    jaccard.similar_documents(docs)
+    assert [job for job, table in stored.items() if "marks" in table.columns] == ["sets"]
+
+
+def test_shuffled_rows_go_once_they_are_stored(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before, until = shuffled(), time.monotonic() + 5
+    jaccard.materialize(spark.range(1000).groupBy((F.col("id") % 10).alias("digit")).count(), "counts")
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
+def test_texts_with_the_same_id_each_link(spark):
+    """Made-up texts of 60 words; two of them have one id, and either has a copy altered at its end."""
+    rng = random.Random(10)
+    one, two = ([str(rng.randrange(10**9)) for _ in range(60)] for _ in range(2))
+    rows = [(5, one), (5, two), (7, [*one, "more"]), (8, [*two, "more"]), (9, one[::-1])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = jaccard.similar_documents(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
