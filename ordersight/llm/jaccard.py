@@ -203,7 +203,7 @@ def _segments(docs: DataFrame, size: int, classes, wanted: DataFrame) -> DataFra
     filter_bits = docs.sparkSession.sparkContext.broadcast(np.packbits(present))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = np.unpackbits(filter_bits.value).astype(bool)
+        present = np.unpackbits(filter_bits.value).view(bool)
         for batch in batches:
             batch = batch.filter(pa.array(present[np.asarray(batch.column("bit"))]))
             ids, at = np.asarray(batch.column("id")), 0

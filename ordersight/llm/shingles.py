@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 500_000
+SLICE_BYTES = 100_000
 PRIME = 0x9E3779B97F4A7C15 | 1
 
 
